@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from netsift.operators import profile
 from netsift.sources.tables import connections
 from netsift.plans.sql_common import (CONN_LIST_SQL, CONNECTIONS_SQL, FAMILY_SQL, LABEL_KEY_SQL,
-                                      NUMERIC_LIST_SQL, TAXONOMY_SQL)
+                                      NUMERIC_LIST_SQL, TAXONOMY_SQL, nan_sql)
 from netsift.schema import FEATURES, NUMERIC, RATES
 from netsift.session import fresh_folder
 from netsift.sources.tables import dedupe_conn_log, read_table, write_table
@@ -102,8 +102,8 @@ def feature_profile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _profile_select(i: int, c: str) -> str:
-    valid = f"CASE WHEN NOT isnan({c}) THEN {c} END" if c in RATES else f"CAST({c} AS DOUBLE)"
-    nans = f"count(*) FILTER (WHERE isnan({c}))" if c in RATES else "0"
+    valid = f"CASE WHEN NOT {nan_sql(c)} THEN {c} END" if c in RATES else f"CAST({c} AS DOUBLE)"
+    nans = f"count(*) FILTER (WHERE {nan_sql(c)})" if c in RATES else "0"
     return (f"SELECT {i + 1} AS position, '{c}' AS feature, count(*) AS n, "
             f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, {nans} AS nans, "
             f"count(*) FILTER (WHERE {c} = 0) AS zeros, CAST(min({valid}) AS DOUBLE) AS min, "

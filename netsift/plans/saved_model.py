@@ -47,7 +47,7 @@ u AS (UNPIVOT (SELECT conn_id, {casts} FROM c) ON COLUMNS(* EXCLUDE (conn_id)) I
 x AS (SELECT u.conn_id, f.model_id, f.j, u.v / f.scale AS x FROM u JOIN f ON u.name = f.name),
 ok AS (SELECT x.conn_id, x.model_id FROM x JOIN m ON m.model_id = x.model_id
        GROUP BY x.conn_id, x.model_id, len(m.features)
-       HAVING count(*) = len(m.features) AND count(*) FILTER (WHERE isnan(x.x)) = 0),
+       HAVING count(*) = len(m.features) AND count(*) FILTER (WHERE NOT isfinite(x.x) AND NOT isinf(x.x)) = 0),
 cent AS (SELECT DISTINCT model_id, cluster, centroid FROM detector_centroids
          WHERE model_id IN (SELECT model_id FROM m)),
 d AS (SELECT x.conn_id, x.model_id, cent.cluster, sum((x.x - cent.centroid[x.j]) * (x.x - cent.centroid[x.j])) AS dist

@@ -34,9 +34,14 @@ NUMERIC_LIST_SQL = ", ".join(NUMERIC)
 CONN_LIST_SQL = ", ".join(CONN_COLUMNS)
 
 
+def nan_sql(c: str) -> str:
+    """SQL test for NaN that also holds for NaN payloads read from Parquet."""
+    return f"(NOT isfinite({c}) AND NOT isinf({c}))"
+
+
 def no_missing_sql(columns: list[str], doubles: set[str]) -> str:
     """SQL predicate: no null (and for doubles no NaN) among ``columns``."""
     parts = []
     for c in columns:
-        parts.append(f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in doubles else ""))
+        parts.append(f"{c} IS NOT NULL" + (f" AND NOT {nan_sql(c)}" if c in doubles else ""))
     return " AND ".join(parts)
