@@ -1,11 +1,13 @@
 """Nearest-centroid search on numpy blocks, run inside Spark tasks.
 
-A block of vectors is compared with every centroid through one matrix product
-(``|x|^2 - 2 x.c + |c|^2``), which is fast but rounds differently from the plain sum
-of squared differences.  The product therefore only shortlists: every centroid whose
-approximate distance lies within a safe margin of the row's best is re-measured as
-``sum((x - c)^2)``, and the smallest exact distance wins, ties going to the lowest
-cluster.  The result is the exact nearest centroid, not an approximation.
+A block of vectors is compared with every distinct centroid through one matrix
+product (``|x|^2 - 2 x.c + |c|^2``), which is fast but rounds differently from the
+plain sum of squared differences.  The product therefore only shortlists: a row whose
+best approximate distance has a rival within a safe margin is re-measured exactly as
+``sum((x - c)^2)`` against every centroid, and the smallest exact distance wins, ties
+going to the lowest cluster.  Identical centroids are searched once and resolve to
+their lowest cluster id.  The result is the exact nearest centroid, not an
+approximation.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ import numpy as np
 
 # Relative width of the shortlist band; far wider than the rounding error of the product.
 _BAND = 1e-9
+# Rows re-measured exactly per chunk (bounds the temporary rows x clusters x dims array).
+_CHUNK = 128
 
 
 def exact_sqdist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -22,44 +26,66 @@ def exact_sqdist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", diff, diff)
 
 
-def nearest(x: np.ndarray, centroids: np.ndarray, c_norm: np.ndarray | None = None
+class Centroids:
+    """Centroids prepared for repeated nearest searches (distinct rows and their norms)."""
+
+    def __init__(self, centroids: np.ndarray):
+        c = np.ascontiguousarray(centroids, dtype=np.float64)
+        _, first = np.unique(c, axis=0, return_index=True)
+        self.keep = np.sort(first).astype(np.int32)
+        self.distinct = c[self.keep]
+        self.norms = np.einsum("ij,ij->i", self.distinct, self.distinct)
+        self.k = c.shape[0]
+
+
+def nearest(x: np.ndarray, centroids: np.ndarray | Centroids, c_norm: np.ndarray | None = None
             ) -> tuple[np.ndarray, np.ndarray]:
     """Index of the nearest centroid (lowest on ties) and the exact squared distance.
 
-    ``x`` is (n, d), ``centroids`` (k, d).  Returns int32 indexes and float64 distances.
+    ``x`` is (n, d); ``centroids`` is (k, d) or a prepared :class:`Centroids`.
+    Returns int32 indexes and float64 distances.
     """
+    prep = centroids if isinstance(centroids, Centroids) else Centroids(centroids)
+    c, cn = prep.distinct, prep.norms
     n = x.shape[0]
     if n == 0:
         return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.float64)
-    if c_norm is None:
-        c_norm = np.einsum("ij,ij->i", centroids, centroids)
     x_norm = np.einsum("ij,ij->i", x, x)
-    approx = x_norm[:, None] - 2.0 * (x @ centroids.T) + c_norm[None, :]
-    best = approx.min(axis=1)
-    margin = _BAND * (x_norm + c_norm.max()) + 1e-300
-    close = approx <= (best + margin)[:, None]
-    idx = close.argmax(axis=1).astype(np.int32)
-    dist = exact_sqdist(x, centroids[idx])
-    multi = np.flatnonzero(close.sum(axis=1) > 1)
-    for r in multi:
-        cand = np.flatnonzero(close[r])
-        diff = centroids[cand] - x[r]
-        d = np.einsum("ij,ij->i", diff, diff)
-        j = int(np.argmin(d))
-        idx[r] = cand[j]
-        dist[r] = d[j]
-    return idx, dist
+    approx = x @ c.T
+    approx *= -2.0
+    approx += x_norm[:, None]
+    approx += cn[None, :]
+    pos = approx.argmin(axis=1)
+    best = approx[np.arange(n), pos]
+    margin = _BAND * (x_norm + cn.max()) + 1e-300
+    rivals = (approx <= (best + margin)[:, None]).sum(axis=1) > 1
+    dist = exact_sqdist(x, c[pos])
+    multi = np.flatnonzero(rivals)
+    for s in range(0, multi.size, _CHUNK):
+        rows = multi[s:s + _CHUNK]
+        diff = x[rows, None, :] - c[None, :, :]
+        d = np.einsum("ijk,ijk->ij", diff, diff)
+        j = d.argmin(axis=1)
+        pos[rows] = j
+        dist[rows] = d[np.arange(rows.size), j]
+    return prep.keep[pos], dist
 
 
-def cluster_sums(idx: np.ndarray, x: np.ndarray, dist: np.ndarray, k: int
-                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per-cluster counts, cost (sum of distances) and vector sums for one block."""
-    counts = np.bincount(idx, minlength=k).astype(np.int64)
-    cost = np.bincount(idx, weights=dist, minlength=k)
+def cluster_sums(idx: np.ndarray, x: np.ndarray, dist: np.ndarray, k: int,
+                 weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per-cluster (weighted) counts, cost (sum of distances) and vector sums for one block."""
+    if weight is None:
+        counts = np.bincount(idx, minlength=k).astype(np.int64)
+        cost = np.bincount(idx, weights=dist, minlength=k)
+        wx = x
+    else:
+        counts = np.bincount(idx, weights=weight, minlength=k).round().astype(np.int64)
+        cost = np.bincount(idx, weights=dist * weight, minlength=k)
+        wx = x * weight[:, None]
     sums = np.zeros((k, x.shape[1]), dtype=np.float64)
     if x.shape[0]:
         order = np.argsort(idx, kind="stable")
         sorted_idx = idx[order]
         starts = np.flatnonzero(np.r_[True, sorted_idx[1:] != sorted_idx[:-1]])
-        sums[sorted_idx[starts]] = np.add.reduceat(x[order], starts, axis=0)
+        sums[sorted_idx[starts]] = np.add.reduceat(wx[order], starts, axis=0)
     return counts, cost, sums

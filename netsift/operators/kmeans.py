@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netsift.functions.nearest import cluster_sums, nearest
+from netsift.functions.nearest import Centroids, cluster_sums, nearest
 
 # Largest model (clusters x dimensions) held on the driver and shipped to tasks.
 MAX_MODEL_VALUES = 50_000_000
@@ -71,70 +71,85 @@ def _partial_schema(d: int) -> T.StructType:
 
 
 def _round_partials(vectors: DataFrame, fits: dict[int, np.ndarray], d: int,
-                    features_col: str) -> DataFrame:
-    """Per (fit, cluster): count, cost and vector sums of the vectors nearest to it."""
-    models = {f: (c, np.einsum("ij,ij->i", c, c)) for f, c in fits.items()}
+                    features_col: str, weight_col: str | None = None) -> DataFrame:
+    """Per (fit, cluster): (weighted) count, cost and vector sums of the vectors nearest to it."""
+    models = {f: Centroids(c) for f, c in fits.items()}
     schema = _partial_schema(d)
+    cols = [features_col] + ([weight_col] if weight_col else [])
 
     def run(batches):
-        acc = {f: (np.zeros(c.shape[0], np.int64), np.zeros(c.shape[0]), np.zeros(c.shape))
-               for f, (c, _) in models.items()}
+        acc = {f: (np.zeros(m.k, np.int64), np.zeros(m.k), np.zeros((m.k, d)))
+               for f, m in models.items()}
         for b in batches:
             x = _block(b, features_col, d)
             if x.shape[0] == 0:
                 continue
-            for f, (c, cn) in models.items():
-                idx, dist = nearest(x, c, cn)
-                n, cost, sums = cluster_sums(idx, x, dist, c.shape[0])
+            w = (b.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
+                 if weight_col else None)
+            for f, m in models.items():
+                idx, dist = nearest(x, m)
+                n, cost, sums = cluster_sums(idx, x, dist, m.k, w)
                 a = acc[f]
                 a[0][:] += n
                 a[1][:] += cost
                 a[2][:] += sums
-        cols = {name: [] for name in schema.names}
+        out = {name: [] for name in schema.names}
         for f, (n, cost, sums) in acc.items():
             live = np.flatnonzero(n > 0)
-            cols["fit"].append(np.full(live.size, f, np.int32))
-            cols["cluster"].append(live.astype(np.int32))
-            cols["n"].append(n[live])
-            cols["cost"].append(cost[live])
+            out["fit"].append(np.full(live.size, f, np.int32))
+            out["cluster"].append(live.astype(np.int32))
+            out["n"].append(n[live])
+            out["cost"].append(cost[live])
             for j in range(d):
-                cols[f"s{j}"].append(sums[live, j])
-        arrays = [pa.array(np.concatenate(cols[nm]) if cols[nm] else np.zeros(0)).cast(
+                out[f"s{j}"].append(sums[live, j])
+        arrays = [pa.array(np.concatenate(out[nm]) if out[nm] else np.zeros(0)).cast(
             pa.int32() if nm in ("fit", "cluster") else pa.int64() if nm == "n" else pa.float64())
             for nm in schema.names]
         yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
-    parts = vectors.select(features_col).mapInArrow(run, schema)
+    parts = vectors.select(*cols).mapInArrow(run, schema)
     return parts.groupBy("fit", "cluster").agg(
         F.sum("n").alias("n"), F.sum("cost").alias("cost"),
         *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)])
 
 
+def weighted_vectors(vectors: DataFrame, features_col: str = "features",
+                     keep: list[str] | None = None) -> DataFrame:
+    """Identical vectors (with identical ``keep`` values) collapsed to one row with a ``weight``.
+
+    Floods repeat one vector many times; each round then measures it once.  The
+    collapse is a grouped count, combined inside each task before its shuffle.
+    """
+    keep = keep or []
+    return vectors.groupBy(features_col, *keep).agg(F.count(F.lit(1)).alias("weight"))
+
+
 def fit_fixed_start(vectors: DataFrame, ks: list[int], id_col: str = "conn_id",
                     features_col: str = "features", max_rounds: int = 40,
-                    tol: float = 1e-5) -> list[KMeansFit]:
+                    tol: float = 1e-5, collapse: bool = True) -> list[KMeansFit]:
     """Fit one k-means per entry of ``ks`` from the lowest-id start, sharing every pass.
 
     A round assigns each vector to its nearest centroid (squared Euclidean, lowest
     cluster on ties) and moves each centroid to the mean of its vectors; a centroid
     with no vectors stays.  A fit stops after a round in which no centroid moved more
-    than ``tol`` (Euclidean), or after ``max_rounds`` rounds.
+    than ``tol`` (Euclidean), or after ``max_rounds`` rounds.  With ``collapse``,
+    identical vectors are counted once with a weight, which changes nothing but speed.
     """
     d = vector_width(vectors, features_col)
     start = start_centroids(vectors, max(ks), id_col, features_col)
     if start.shape[0] * d * len(ks) > MAX_MODEL_VALUES:
         raise ValueError("model too large to hold on the driver")
     fits = [KMeansFit(k=k, centroids=start[:k].copy()) for k in ks]
-    cached = not vectors.is_cached
-    if cached:
-        vectors = vectors.select(features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    weight_col = "weight" if collapse else None
+    rounds_input = weighted_vectors(vectors, features_col) if collapse else vectors.select(features_col)
+    rounds_input = rounds_input.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         active = set(range(len(fits)))
         for _ in range(max_rounds):
             if not active:
                 break
-            rows = _round_partials(vectors, {i: fits[i].centroids for i in active}, d,
-                                   features_col).collect()
+            rows = _round_partials(rounds_input, {i: fits[i].centroids for i in active}, d,
+                                   features_col, weight_col).collect()
             new = {i: fits[i].centroids.copy() for i in active}
             for r in rows:
                 n = r["n"]
@@ -150,8 +165,7 @@ def fit_fixed_start(vectors: DataFrame, ks: list[int], id_col: str = "conn_id",
                 if moved <= tol:
                     active.discard(i)
     finally:
-        if cached:
-            vectors.unpersist()
+        rounds_input.unpersist()
     return fits
 
 
@@ -165,14 +179,14 @@ def assign(df: DataFrame, centroids: np.ndarray, features_col: str = "features",
     if c.size > MAX_MODEL_VALUES:
         raise ValueError("model too large to ship to tasks")
     d = c.shape[1]
-    cn = np.einsum("ij,ij->i", c, c)
+    prep = Centroids(c)
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField(cluster_col, T.IntegerType()), T.StructField(score_col, T.DoubleType())])
 
     def run(batches):
         for b in batches:
             x = _block(b, features_col, d)
-            idx, dist = nearest(x, c, cn)
+            idx, dist = nearest(x, prep)
             yield pa.RecordBatch.from_arrays(
                 list(b.columns) + [pa.array(idx, pa.int32()), pa.array(dist, pa.float64())],
                 names=list(b.schema.names) + [cluster_col, score_col])
@@ -185,8 +199,7 @@ def assign_many(df: DataFrame, fits: list[KMeansFit], features_col: str = "featu
     """Nearest centroid under several fits in one pass: rows (fit, cluster, score, *keep)."""
     keep = keep or []
     d = fits[0].centroids.shape[1]
-    models = [(np.asarray(f.centroids), np.einsum("ij,ij->i", f.centroids, f.centroids))
-              for f in fits]
+    models = [Centroids(f.centroids) for f in fits]
     src = df.select(features_col, *keep)
     keep_fields = [src.schema[k] for k in keep]
     schema = T.StructType([T.StructField("fit", T.IntegerType()),
@@ -197,8 +210,8 @@ def assign_many(df: DataFrame, fits: list[KMeansFit], features_col: str = "featu
         for b in batches:
             x = _block(b, features_col, d)
             extra = [b.column(b.schema.get_field_index(k)) for k in keep]
-            for i, (c, cn) in enumerate(models):
-                idx, dist = nearest(x, c, cn)
+            for i, m in enumerate(models):
+                idx, dist = nearest(x, m)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(idx), i, np.int32)), pa.array(idx, pa.int32()),
                      pa.array(dist, pa.float64())] + extra,
@@ -207,15 +220,18 @@ def assign_many(df: DataFrame, fits: list[KMeansFit], features_col: str = "featu
     return src.mapInArrow(run, schema)
 
 
-def fit_summary(vectors: DataFrame, fit: KMeansFit, features_col: str = "features") -> DataFrame:
+def fit_summary(vectors: DataFrame, fit: KMeansFit, features_col: str = "features",
+                weight_col: str | None = None) -> DataFrame:
     """One row per cluster of a fit: cluster, size, centroid, cost and rounds.
 
     Size and cost come from assigning every vector to the final centroids; clusters
     left empty by that assignment report size 0 and cost 0.
     """
     spark = vectors.sparkSession
-    scored = assign(vectors.select(features_col), fit.centroids, features_col)
-    per = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.sum("score").alias("cost"))
+    cols = [features_col] + ([weight_col] if weight_col else [])
+    scored = assign(vectors.select(*cols), fit.centroids, features_col)
+    w = F.col(weight_col) if weight_col else F.lit(1)
+    per = scored.groupBy("cluster").agg(F.sum(w).alias("size"), F.sum(F.col("score") * w).alias("cost"))
     cents = spark.createDataFrame(
         [(i, [float(v) for v in row]) for i, row in enumerate(fit.centroids)],
         "cluster int, centroid array<double>")

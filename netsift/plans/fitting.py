@@ -67,35 +67,47 @@ def kmeans_fixed_start_job(spark: SparkSession, folder: str, k: int = 8) -> Data
 
 
 def _mixed_vectors(spark: SparkSession, folder: str, extra: list[str] = ()):
-    kept, space = fit_mixed_space(spark, folder, extra)
-    return space, space.transform(kept)
+    """The fitted mixed layout and the vectors of the complete connections.
+
+    The de-duplicated rows are cached while the layout is fitted (two aggregations)
+    and released once the caller has cached the vectors.
+    """
+    from netsift.plans.features import _conns
+
+    kept = _cache(kept_connections(_conns(spark, folder, extra)))
+    space = FE.fit_feature_space(kept)
+    return space, space.transform(kept), kept
 
 
 def fit_mixed_model_fixed_start_job(spark: SparkSession, folder: str, k: int = DETECTOR_K,
                                     out: str | None = None) -> DataFrame:
     """Mixed-feature k-means at k=180 from the lowest-id start, saved as one model; one row per cluster."""
-    space, vec = _mixed_vectors(spark, folder)
+    space, vec, kept = _mixed_vectors(spark, folder)
     vec = _cache(vec.select("conn_id", "features"))
     try:
         fit = fit_fixed_start(vec, [k], max_rounds=MAX_ROUNDS, tol=TOLERANCE)[0]
+        kept.unpersist()
         save_detector(spark, Detector(space, fit.centroids, None, fit.rounds),
                       out or fresh_folder(spark, "mixed_model"))
         return _small(spark, fit_summary(vec, fit))
     finally:
         vec.unpersist()
+        kept.unpersist()
 
 
 def cluster_report_fixed_start_job(spark: SparkSession, folder: str, k: int = DETECTOR_K) -> DataFrame:
     """Connections per (cluster, label key) for the fixed-start k=180 mixed model, ranked in cluster."""
-    space, vec = _mixed_vectors(spark, folder, ["label"])
+    space, vec, kept = _mixed_vectors(spark, folder, ["label"])
     vec = _cache(vec.select("conn_id", "features", label_key("label").alias("label_key")))
     try:
         fit = fit_fixed_start(vec, [k], max_rounds=MAX_ROUNDS, tol=TOLERANCE)[0]
+        kept.unpersist()
         counts = E.cluster_label_counts(assign(vec, fit.centroids))
         return _small(spark, counts.select("cluster", F.col("label_key").alias("label"),
                                            F.col("n").cast("bigint"), "rank"))
     finally:
         vec.unpersist()
+        kept.unpersist()
 
 
 def detect_anomalies_fixed_start_job(spark: SparkSession, folder: str, k: int = DETECTOR_K,
@@ -105,9 +117,8 @@ def detect_anomalies_fixed_start_job(spark: SparkSession, folder: str, k: int =
 
     The fitted layout, centroids and threshold are saved as one detector.
     """
-    rest = [c for c in CONN_COLUMNS if c not in NUMERIC + CATEGORICAL + ["conn_id"]]
     conns = connections(read_table(spark, folder, "conn_log"), CONN_COLUMNS)
-    kept = kept_connections(conns)
+    kept = _cache(kept_connections(conns))
     space = FE.fit_feature_space(kept)
     vec = _cache(space.transform(kept.select("conn_id", *NUMERIC, *CATEGORICAL)).select(
         "conn_id", "features"))
@@ -116,10 +127,10 @@ def detect_anomalies_fixed_start_job(spark: SparkSession, folder: str, k: int =
         thr = nth_largest_score(assign(vec, fit.centroids), n).collect()[0]["threshold"]
     finally:
         vec.unpersist()
+        kept.unpersist()
     save_detector(spark, Detector(space, fit.centroids, thr, fit.rounds),
                   out or fresh_folder(spark, "detector"))
     scored = assign(space.transform(kept), fit.centroids)
-    del rest
     return scored.where(F.col("score") >= F.lit(thr)).select(*CONN_COLUMNS, "cluster", "score")
 
 
@@ -173,13 +184,15 @@ def sweep_mixed_fixed_start_job(spark: SparkSession, folder: str, ks: list[int]
 
     Encoders and divisors are fitted once and shared by every fit.
     """
-    space, vec = _mixed_vectors(spark, folder, ["label"])
+    space, vec, kept = _mixed_vectors(spark, folder, ["label"])
     vec = _cache(vec.select("conn_id", "features", label_key("label").alias("label_key")))
     try:
         fits = fit_fixed_start(vec, ks, max_rounds=MAX_ROUNDS, tol=TOLERANCE)
+        kept.unpersist()
         return _sweep_rows(vec, fits, ks, with_entropy=True)
     finally:
         vec.unpersist()
+        kept.unpersist()
 
 
 __all__ = [
