@@ -63,18 +63,22 @@ def start_centroids(vectors: DataFrame, k: int, id_col: str = "conn_id",
     return np.array([r[features_col] for r in rows], dtype=np.float64)
 
 
-def _partial_schema(d: int) -> T.StructType:
-    fields = [T.StructField("fit", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
-              T.StructField("n", T.LongType()), T.StructField("cost", T.DoubleType())]
-    fields += [T.StructField(f"s{j}", T.DoubleType()) for j in range(d)]
-    return T.StructType(fields)
+_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("fit", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
+    T.StructField("n", T.LongType()), T.StructField("cost", T.DoubleType()),
+    T.StructField("sums", T.ArrayType(T.DoubleType()))])
 
 
 def _round_partials(vectors: DataFrame, fits: dict[int, np.ndarray], d: int,
                     features_col: str, weight_col: str | None = None) -> DataFrame:
-    """Per (fit, cluster): (weighted) count, cost and vector sums of the vectors nearest to it."""
+    """Per (fit, cluster, dim): (weighted) count, cost and the sum of that coordinate.
+
+    Each task emits one row per cluster with its vector sum packed in an array; the
+    arrays are exploded to one row per coordinate and added by an ordinary grouped
+    sum, so the reduction runs in the JVM and at most clusters x dims rows per task
+    cross the shuffle, however many vectors the task held.
+    """
     models = {f: Centroids(c) for f, c in fits.items()}
-    schema = _partial_schema(d)
     cols = [features_col] + ([weight_col] if weight_col else [])
 
     def run(batches):
@@ -93,24 +97,19 @@ def _round_partials(vectors: DataFrame, fits: dict[int, np.ndarray], d: int,
                 a[0][:] += n
                 a[1][:] += cost
                 a[2][:] += sums
-        out = {name: [] for name in schema.names}
         for f, (n, cost, sums) in acc.items():
             live = np.flatnonzero(n > 0)
-            out["fit"].append(np.full(live.size, f, np.int32))
-            out["cluster"].append(live.astype(np.int32))
-            out["n"].append(n[live])
-            out["cost"].append(cost[live])
-            for j in range(d):
-                out[f"s{j}"].append(sums[live, j])
-        arrays = [pa.array(np.concatenate(out[nm]) if out[nm] else np.zeros(0)).cast(
-            pa.int32() if nm in ("fit", "cluster") else pa.int64() if nm == "n" else pa.float64())
-            for nm in schema.names]
-        yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
-
-    parts = vectors.select(*cols).mapInArrow(run, schema)
-    return parts.groupBy("fit", "cluster").agg(
-        F.sum("n").alias("n"), F.sum("cost").alias("cost"),
-        *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)])
+            offsets = pa.array(np.arange(0, (live.size + 1) * d, d, dtype=np.int32))
+            packed = pa.ListArray.from_arrays(offsets, pa.array(sums[live].ravel(), pa.float64()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(live.size, f, np.int32)), pa.array(live.astype(np.int32)),
+                 pa.array(n[live], pa.int64()), pa.array(cost[live], pa.float64()), packed],
+                names=_PARTIAL_SCHEMA.names)
+
+    parts = vectors.select(*cols).mapInArrow(run, _PARTIAL_SCHEMA)
+    long = parts.select("fit", "cluster", "n", "cost", F.posexplode("sums").alias("dim", "value"))
+    return long.groupBy("fit", "cluster", "dim").agg(
+        F.sum("n").alias("n"), F.sum("cost").alias("cost"), F.sum("value").alias("value"))
 
 
 def weighted_vectors(vectors: DataFrame, features_col: str = "features",
@@ -148,13 +147,19 @@ def fit_fixed_start(vectors: DataFrame, ks: list[int], id_col: str = "conn_id",
         for _ in range(max_rounds):
             if not active:
                 break
-            rows = _round_partials(rounds_input, {i: fits[i].centroids for i in active}, d,
-                                   features_col, weight_col).collect()
+            table = _round_partials(rounds_input, {i: fits[i].centroids for i in active}, d,
+                                    features_col, weight_col).toArrow()
             new = {i: fits[i].centroids.copy() for i in active}
-            for r in rows:
-                n = r["n"]
-                if n > 0:
-                    new[r["fit"]][r["cluster"]] = np.array([r[f"s{j}"] for j in range(d)]) / n
+            fit_ids = table.column("fit").to_numpy()
+            clusters = table.column("cluster").to_numpy()
+            dims = table.column("dim").to_numpy()
+            counts = table.column("n").to_numpy()
+            values = table.column("value").to_numpy()
+            for i in active:
+                sel = (fit_ids == i) & (counts > 0)
+                c, j = clusters[sel], dims[sel]
+                means = new[i]
+                means[c, j] = values[sel] / counts[sel]
             for i in list(active):
                 fit = fits[i]
                 moved = float(np.sqrt(((new[i] - fit.centroids) ** 2).sum(axis=1)).max())

@@ -107,6 +107,22 @@ def nearest_expr(model: SavedModel) -> Column:
     return cands[0] if len(cands) == 1 else F.least(*cands)
 
 
+def nearest_hof(model: SavedModel) -> Column:
+    """The same (score, cluster) struct as :func:`nearest_expr`, written with array functions.
+
+    Its size does not grow with clusters x dimensions, so many models can share one
+    projection without exceeding the limits of generated code.
+    """
+    x = F.array(*[_x(f, s) for f, s in zip(model.features, model.scales)])
+    cents = F.lit([[float(v) for v in row] for row in model.centroids])
+    ids = F.lit([int(c) for c in model.clusters])
+    dists = F.transform(cents, lambda c: F.aggregate(
+        F.zip_with(x, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, t: acc + t))
+    pairs = F.transform(dists, lambda d, i: F.struct(d.alias("score"),
+                                                     F.element_at(ids, i + 1).alias("cluster")))
+    return F.array_min(pairs)
+
+
 def score(df: DataFrame, model: SavedModel, keep_unscored: bool = False) -> DataFrame:
     """Add ``cluster`` and ``score`` under ``model``; rows with a null or NaN feature are dropped
     (or kept with null cluster and score when ``keep_unscored``)."""
@@ -136,18 +152,51 @@ def score(df: DataFrame, model: SavedModel, keep_unscored: bool = False) -> Data
 def score_many(df: DataFrame, models: list[SavedModel], keep: list[str]) -> DataFrame:
     """Score under several models in one pass: rows (model_id, cluster, score, threshold, *keep).
 
-    Each row yields one output row per model under which it is scorable.
+    Each row yields one output row per model under which it is scorable (no null or
+    NaN feature).  Rows travel to the tasks' numpy kernel in Arrow batches; every model
+    is scored from the same batch, so the input is read and de-duplicated once.
     """
-    per = []
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    from netsift.functions.nearest import Centroids, nearest
+
+    feats: list[str] = []
+    for m in models:
+        feats += [f for f in m.features if f not in feats]
+    src_cols = list(keep) + [f for f in feats if f not in keep]
+    src = df.select(*src_cols)
+    keep_fields = [src.schema[k] for k in keep]
+    schema = T.StructType([T.StructField("model_id", T.LongType()), T.StructField("cluster", T.IntegerType()),
+                           T.StructField("score", T.DoubleType()), T.StructField("threshold", T.DoubleType())]
+                          + keep_fields)
+    preps = []
     for m in models:
-        valid = no_missing(df, m.features)
-        best = nearest_expr(m)
-        per.append(F.when(valid, F.struct(
-            F.lit(m.model_id).cast("bigint").alias("model_id"),
-            best["cluster"].alias("cluster"), best["score"].alias("score"),
-            F.lit(m.threshold).cast("double").alias("threshold"))))
-    exploded = df.select(*keep, F.explode(F.array(*per)).alias("_m")).where(F.col("_m").isNotNull())
-    return exploded.select("_m.model_id", "_m.cluster", "_m.score", "_m.threshold", *keep)
+        scales = np.array([float(s) for s in m.scales], dtype=np.float64)
+        inv = np.where(scales != 0, 1.0 / np.where(scales != 0, scales, 1.0), 0.0)
+        preps.append((m.model_id, [feats.index(f) for f in m.features], scales, inv,
+                      Centroids(m.centroids), np.array(m.clusters, dtype=np.int32), m.threshold))
+
+    def run(batches):
+        for b in batches:
+            raw = np.column_stack([
+                b.column(b.schema.get_field_index(f)).to_numpy(zero_copy_only=False).astype(np.float64)
+                for f in feats]) if feats else np.zeros((b.num_rows, 0))
+            for model_id, cols, scales, inv, prep, clusters, thr in preps:
+                x = raw[:, cols]
+                ok = ~np.isnan(x).any(axis=1)
+                rows = np.flatnonzero(ok)
+                xs = np.where(scales != 0, x[rows] / np.where(scales != 0, scales, 1.0), 0.0)
+                idx, dist = nearest(xs, prep)
+                mask = pa.array(ok)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(rows.size, model_id, np.int64)), pa.array(clusters[idx], pa.int32()),
+                     pa.array(dist, pa.float64()),
+                     pa.array(np.full(rows.size, np.nan if thr is None else thr, np.float64))]
+                    + [b.column(b.schema.get_field_index(k)).filter(mask) for k in keep],
+                    names=schema.names)
+
+    return src.mapInArrow(run, schema)
 
 
 def squared_distances(df: DataFrame, model: SavedModel, keep: list[str]) -> DataFrame:

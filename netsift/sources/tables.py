@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netsift.schema import CONN_COLUMNS
@@ -17,13 +17,17 @@ def connections(conn_log: DataFrame, columns: list[str] | None = None) -> DataFr
     """One row per ``conn_id``: re-delivered copies (identical rows) collapse to one.
 
     The projection is applied before the de-duplication so that only the needed
-    columns cross the shuffle on ``conn_id``.  Copies are identical in every
-    column, so which copy survives does not matter.
+    columns cross the shuffle on ``conn_id``.  Keeping the first row of each id
+    lets Spark drop later copies inside each task before the shuffle (a per-task
+    group limit) and avoids a sort-based aggregate over every column.  Copies are
+    identical in every column, so which copy survives does not matter.
     """
     cols = list(CONN_COLUMNS if columns is None else columns)
     if "conn_id" not in cols:
         cols = ["conn_id"] + cols
-    return conn_log.select(*cols).dropDuplicates(["conn_id"])
+    w = Window.partitionBy("conn_id").orderBy("conn_id")
+    return (conn_log.select(*cols).withColumn("_copy", F.row_number().over(w))
+            .where(F.col("_copy") == 1).drop("_copy"))
 
 
 def dedupe_conn_log(conn_log: DataFrame) -> DataFrame:
