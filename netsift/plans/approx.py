@@ -92,3 +92,10 @@ def approx_heavy_sources_job(spark: SparkSession, folder: str, top: int = 20) ->
     conns = connections(read_table(spark, folder, "conn_log"), ["conn_id", "src_ip"])
     per = conns.groupBy("src_ip").agg(F.count(F.lit(1)).cast("bigint").alias("n_est"))
     return rank_top(per, [F.desc("n_est"), F.asc("src_ip")], top).select("src_ip", "n_est")
+
+
+# The heavy-source counts are exact, so their reference SQL is the exact top 20.
+APPROX_HEAVY_SOURCES_SQL = """
+WITH c AS (SELECT * FROM conn_log QUALIFY row_number() OVER (PARTITION BY conn_id) = 1)
+SELECT src_ip, count(*) AS n_est FROM c GROUP BY src_ip ORDER BY n_est DESC, src_ip LIMIT 20
+"""

@@ -396,3 +396,17 @@ SELECT e.model_id, CAST(e.cluster AS INTEGER) AS cluster, CAST(e.dim AS INTEGER)
        m.features[e.dim + 1] AS feature, e.value, e.value * m.scales[e.dim + 1] AS raw
 FROM e LEFT JOIN detector_models m USING (model_id)
 """
+
+
+STREAM_SCORE_CONNECTIONS_SQL = f"""
+WITH {ACTIVE_SCORES_SQL}
+SELECT s.conn_id, c.ts, c.sensor, c.dst_ip, s.cluster, s.score FROM s JOIN c USING (conn_id)
+WHERE s.score >= s.threshold
+"""
+
+STREAM_ANOMALY_COUNTS_BY_WINDOW_SQL = f"""
+WITH {ACTIVE_SCORES_SQL}
+SELECT to_timestamp(floor(epoch_us(c.ts) / 600000000) * 600) AS window_start, c.sensor,
+       count(*) AS scored, count(*) FILTER (WHERE s.score >= s.threshold) AS flagged
+FROM s JOIN c USING (conn_id) GROUP BY 1, 2
+"""

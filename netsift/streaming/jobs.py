@@ -142,3 +142,25 @@ def latest_corrections_from_batches(spark: SparkSession, path: str) -> DataFrame
     rows = spark.read.parquet(path)
     best = rows.groupBy("conn_id").agg(F.max(F.struct("updated_at", "update_id", "key")).alias("u"))
     return best.select("conn_id", F.col("u.update_id").alias("update_id"), F.col("u.key").alias("key"))
+
+
+# Reference SQL (DuckDB) for the final results of the streams: the same figures computed in batch.
+_CONNECTIONS = "SELECT * FROM conn_log QUALIFY row_number() OVER (PARTITION BY conn_id) = 1"
+
+STREAM_DEDUPE_CONNECTIONS_SQL = f"SELECT * FROM ({_CONNECTIONS})"
+
+STREAM_WINDOW_COUNTS_SQL = f"""
+WITH c AS ({_CONNECTIONS})
+SELECT to_timestamp(floor(epoch_us(ts) / 600000000) * 600) AS window_start,
+       to_timestamp(floor(epoch_us(ts) / 600000000) * 600 + 600) AS window_end,
+       lower(regexp_replace(service, '^\\s+|\\s+$', '', 'g')) AS service, count(*) AS n
+FROM c GROUP BY 1, 2, 3
+"""
+
+STREAM_HOST_TOP3_SQL = f"""
+WITH c AS ({_CONNECTIONS}),
+g AS (SELECT to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS window_start, dst_ip, count(*) AS n
+      FROM c GROUP BY 1, 2)
+SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY n DESC, dst_ip) AS INTEGER) AS rank,
+       dst_ip, n FROM g QUALIFY rank <= 3
+"""

@@ -10,6 +10,7 @@ from netsift.operators.kmeans import assign, fit_fixed_start, fit_summary
 from netsift.operators.mllib_fit import fit_kmeans
 from netsift.plans import fitting as FT
 from netsift.plans import mllib as ML
+from netsift.plans.features import fit_mixed_space
 
 
 def lloyd(x, ids, k, rounds=40, tol=1e-5):
@@ -77,7 +78,7 @@ def test_feature_space_edge_cases(spark):
 
 
 def test_detector_round_trip(spark, sf0001, tmp_path):
-    kept, space = FT.fit_mixed_space(spark, sf0001)
+    kept, space = fit_mixed_space(spark, sf0001)
     vec = space.transform(kept).select("conn_id", "features")
     fit = fit_fixed_start(vec, [4], max_rounds=3)[0]
     det = Detector(space, fit.centroids, 1.5, fit.rounds)

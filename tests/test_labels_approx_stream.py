@@ -6,7 +6,7 @@ from netsift.plans import capture as C
 from netsift.plans import labels as L
 from netsift.plans import saved_model as S
 from netsift.streaming import jobs as J
-from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
+from tests.compare import assert_same, duck, rows_of_duck
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -53,43 +53,28 @@ def test_approx_threshold_bounds(spark, sf001):
 
 
 def test_heavy_sources_exact_counts(spark, sf001):
-    got = A.approx_heavy_sources_job(spark, sf001).collect()
-    _, exact = rows_of_duck(duck(sf001), "SELECT src_ip, count(*) FROM (SELECT DISTINCT conn_id, src_ip FROM conn_log) "
-                                         "GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20")
-    assert [(r["src_ip"], r["n_est"]) for r in got] == exact
+    assert_same(A.approx_heavy_sources_job(spark, sf001), duck(sf001), A.APPROX_HEAVY_SOURCES_SQL)
 
 
 def test_stream_window_counts_equal_batch(spark, sf001, tmp_path):
     got = J.stream_window_counts(spark, sf001, str(tmp_path / "w"))
-    sql = ("WITH c AS (SELECT * FROM conn_log QUALIFY row_number() OVER (PARTITION BY conn_id) = 1) "
-           "SELECT to_timestamp(floor(epoch_us(ts) / 600000000) * 600) AS window_start, "
-           "to_timestamp(floor(epoch_us(ts) / 600000000) * 600 + 600) AS window_end, "
-           "lower(regexp_replace(service, '^\\s+|\\s+$', '', 'g')) AS service, count(*) AS n FROM c GROUP BY 1, 2, 3")
-    assert_same(got, duck(sf001), sql)
+    assert_same(got, duck(sf001), J.STREAM_WINDOW_COUNTS_SQL)
     again = J.stream_window_counts(spark, sf001, str(tmp_path / "w"))
     assert again.count() == got.count()
 
 
 def test_stream_top3_and_dedupe(spark, sf001, tmp_path):
     top = J.stream_host_top3(spark, sf001, str(tmp_path / "t"))
-    sql = ("WITH c AS (SELECT * FROM conn_log QUALIFY row_number() OVER (PARTITION BY conn_id) = 1), "
-           "g AS (SELECT to_timestamp(floor(epoch_us(ts) / 300000000) * 300) AS window_start, dst_ip, count(*) AS n "
-           "FROM c GROUP BY 1, 2) SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start "
-           "ORDER BY n DESC, dst_ip) AS INTEGER) AS rank, dst_ip, n FROM g QUALIFY rank <= 3")
-    assert_same(top, duck(sf001), sql)
+    assert_same(top, duck(sf001), J.STREAM_HOST_TOP3_SQL)
     clean = J.stream_dedupe_connections(spark, sf001, str(tmp_path / "d"))
     assert clean.count() == clean.select("conn_id").distinct().count() == 18000
 
 
 def test_stream_scoring_equals_batch(spark, sf001, tmp_path):
     got = J.stream_score_connections(spark, sf001, str(tmp_path / "s"))
-    assert_same(got, duck(sf001), S.FLAG_OVER_MODEL_THRESHOLD_SQL.replace(
-        "SELECT s.conn_id, c.sensor, c.ts, s.cluster, s.score", "SELECT s.conn_id, c.ts, c.sensor, c.dst_ip, s.cluster, s.score"))
+    assert_same(got, duck(sf001), S.STREAM_SCORE_CONNECTIONS_SQL)
     counts = J.stream_anomaly_counts_by_window(spark, sf001, str(tmp_path / "a"))
-    sql = S.ACTIVE_SCORES_SQL
-    assert_same(counts, duck(sf001), f"WITH {sql} SELECT to_timestamp(floor(epoch_us(c.ts) / 600000000) * 600) AS window_start, "
-                "c.sensor, count(*) AS scored, count(*) FILTER (WHERE s.score >= s.threshold) AS flagged "
-                "FROM s JOIN c USING (conn_id) GROUP BY 1, 2")
+    assert_same(counts, duck(sf001), S.STREAM_ANOMALY_COUNTS_BY_WINDOW_SQL)
 
 
 def test_stream_labels_and_capture_equal_batch(spark, sf001, tmp_path):
