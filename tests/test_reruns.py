@@ -3,10 +3,11 @@
 from netsift.plans import capture as C
 from netsift.plans import labels as L
 from netsift.plans import profiling as P
+from tests.compare import rows_of_spark
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted(rows_of_spark(df), key=repr)
 
 
 def test_dedupe_rerun_is_idempotent(spark, sf0001, tmp_path):
