@@ -125,7 +125,8 @@ def weighted_vectors(vectors: DataFrame, features_col: str = "features",
 
 def fit_fixed_start(vectors: DataFrame, ks: list[int], id_col: str = "conn_id",
                     features_col: str = "features", max_rounds: int = 40,
-                    tol: float = 1e-5, collapse: bool = True) -> list[KMeansFit]:
+                    tol: float = 1e-5, collapse: bool = True,
+                    reliable: bool = True) -> list[KMeansFit]:
     """Fit one k-means per entry of ``ks`` from the lowest-id start, sharing every pass.
 
     A round assigns each vector to its nearest centroid (squared Euclidean, lowest
@@ -133,6 +134,9 @@ def fit_fixed_start(vectors: DataFrame, ks: list[int], id_col: str = "conn_id",
     with no vectors stays.  A fit stops after a round in which no centroid moved more
     than ``tol`` (Euclidean), or after ``max_rounds`` rounds.  With ``collapse``,
     identical vectors are counted once with a weight, which changes nothing but speed.
+    With ``reliable``, the vectors the rounds read are first written to the session's
+    checkpoint directory, so a lost executor re-reads them instead of recomputing the
+    de-duplication and grouping behind them.
     """
     d = vector_width(vectors, features_col)
     start = start_centroids(vectors, max(ks), id_col, features_col)
@@ -141,6 +145,8 @@ def fit_fixed_start(vectors: DataFrame, ks: list[int], id_col: str = "conn_id",
     fits = [KMeansFit(k=k, centroids=start[:k].copy()) for k in ks]
     weight_col = "weight" if collapse else None
     rounds_input = weighted_vectors(vectors, features_col) if collapse else vectors.select(features_col)
+    if reliable:
+        rounds_input = rounds_input.checkpoint(eager=True)
     rounds_input = rounds_input.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         active = set(range(len(fits)))

@@ -22,8 +22,16 @@ def kept_connections(conns: DataFrame) -> DataFrame:
 
 
 def assemble_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    """``conn_id`` and the 38 numeric features as one vector, complete rows only."""
-    return FE.assemble_features(_conns(spark, folder))
+    """``conn_id`` and the 38 numeric features as one vector, complete rows only.
+
+    How many connections were left out for a null or NaN value rides along as
+    metadata of the ``features`` column (``left_out``).
+    """
+    counts = assemble_left_out(spark, folder).collect()[0]
+    vec = FE.assemble_features(_conns(spark, folder))
+    return vec.select("conn_id", F.col("features").alias("features", metadata={
+        "features": NUMERIC, "left_out": int(counts["left_out"]),
+        "connections": int(counts["connections"])}))
 
 
 def assemble_left_out(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,3 +25,12 @@ def test_scale_keeps_divisors(spark, sf0001):
     df = FP.scale_features_job(spark, sf0001)
     meta = df.schema["scaled"].metadata
     assert len(meta["scales"]) == 38 and len(meta["features"]) == 38
+
+
+def test_assemble_reports_left_out(spark, sf0001):
+    from netsift.plans.features import assemble_left_out
+
+    df = FP.assemble_features_job(spark, sf0001)
+    meta = df.schema["features"].metadata
+    assert meta["left_out"] == meta["connections"] - df.count()
+    assert assemble_left_out(spark, sf0001).collect()[0]["left_out"] == meta["left_out"] > 0
