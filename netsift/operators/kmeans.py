@@ -146,6 +146,9 @@ def fit_fixed_start(vectors: DataFrame, ks: list[int], id_col: str = "conn_id",
     weight_col = "weight" if collapse else None
     rounds_input = weighted_vectors(vectors, features_col) if collapse else vectors.select(features_col)
     if reliable:
+        from netsift.session import checkpoint_root
+
+        checkpoint_root(vectors.sparkSession)
         rounds_input = rounds_input.checkpoint(eager=True)
     rounds_input = rounds_input.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -188,14 +188,37 @@ def numeric_projection(conn_log: DataFrame) -> DataFrame:
     return connections(conn_log, ["conn_id"] + NUMERIC + ["label"])
 
 
+# Most id rows the preview reads to the driver before switching to a full de-duplication.
+PREVIEW_MAX_ROWS = 100_000
+
+
+def lowest_ids(conn_log: DataFrame, n: int) -> list[int]:
+    """The ``n`` lowest distinct ``conn_id`` values.
+
+    Reads the ``m`` lowest ids (copies included) with a per-task top-``m`` and grows
+    ``m`` until they hold ``n`` distinct ids, which then are exactly the lowest ``n``.
+    If copies are so many that ``m`` would pass :data:`PREVIEW_MAX_ROWS`, the ids are
+    de-duplicated by a shuffle first instead.
+    """
+    ids = conn_log.select("conn_id").where(F.col("conn_id").isNotNull())
+    m = 2 * n
+    while m <= PREVIEW_MAX_ROWS:
+        rows = [r[0] for r in ids.orderBy("conn_id").limit(m).collect()]
+        distinct = sorted(set(rows))
+        if len(distinct) >= n or len(rows) < m:
+            return distinct[:n]
+        m *= 4
+    return [r[0] for r in ids.distinct().orderBy("conn_id").limit(n).collect()]
+
+
 def connection_preview(conn_log: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` connections with the lowest ``conn_id``, all columns, ranked 1 to ``n``.
 
-    Only the id column is de-duplicated to find the first ``n`` ids; the full rows of
-    those few ids are then fetched with a broadcast semi-join.
+    Only the lowest ids are found first (no shuffle of the whole id column); the full
+    rows of those few ids are then fetched with a filter the Parquet scan can use.
     """
-    first_ids = conn_log.select("conn_id").distinct().orderBy("conn_id").limit(n)
-    rows = conn_log.join(F.broadcast(first_ids), "conn_id", "left_semi").dropDuplicates(["conn_id"])
+    first = lowest_ids(conn_log, n)
+    rows = conn_log.where(F.col("conn_id").isin(first)).dropDuplicates(["conn_id"])
     ranked = rows.withColumn("rank", F.row_number().over(Window.orderBy("conn_id")).cast("int"))
     return ranked.select("rank", *CONN_COLUMNS)
 

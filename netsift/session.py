@@ -16,6 +16,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
+            root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
