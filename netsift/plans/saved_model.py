@@ -50,7 +50,7 @@ ok AS (SELECT x.conn_id, x.model_id FROM x JOIN m ON m.model_id = x.model_id
        HAVING count(*) = len(m.features) AND count(*) FILTER (WHERE NOT isfinite(x.x) AND NOT isinf(x.x)) = 0),
 cent AS (SELECT DISTINCT model_id, cluster, centroid FROM detector_centroids
          WHERE model_id IN (SELECT model_id FROM m)),
-d AS (SELECT x.conn_id, x.model_id, cent.cluster, sum((x.x - cent.centroid[x.j]) * (x.x - cent.centroid[x.j])) AS dist
+d AS (SELECT x.conn_id, x.model_id, cent.cluster, sum((x.x - cent.centroid[x.j]) * (x.x - cent.centroid[x.j]) ORDER BY x.j) AS dist
       FROM x JOIN ok ON ok.conn_id = x.conn_id AND ok.model_id = x.model_id
       JOIN cent ON cent.model_id = x.model_id GROUP BY 1, 2, 3),
 s AS (SELECT d.conn_id, d.model_id, d.cluster, d.dist AS score, m.threshold FROM d JOIN m USING (model_id)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,13 +38,33 @@ def dedupe_conn_log(conn_log: DataFrame) -> DataFrame:
     return connections(conn_log, list(conn_log.columns))
 
 
+def new_version() -> str:
+    """A version name that sorts by creation time and is unique."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet, replacing what a previous run left, and read it back.
+    """Write ``df`` as a new version of the table at ``path`` and return that version.
 
-    Overwriting the whole target makes a rerun give the same table.
+    Each run writes its own ``v=<version>`` folder and only then records the version
+    in the table's ``_versions`` log, so nothing already stored is removed or changed,
+    and a rerun over the same input yields the same table.  Readers see the latest
+    recorded version (:func:`read_latest`).
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    version = new_version()
+    df.write.mode("errorifexists").parquet(f"{path}/v={version}")
+    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(
+        f"{path}/_versions")
+    return spark.read.parquet(f"{path}/v={version}")
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The latest recorded version of a table written by :func:`write_table`."""
+    latest = spark.read.parquet(f"{path}/_versions").agg(F.max("version").alias("v")).collect()[0]["v"]
+    if latest is None:
+        raise ValueError(f"no version recorded at {path}")
+    return spark.read.parquet(f"{path}/v={latest}")
 
 
 def null_or_nan(column: str, dtype: str):

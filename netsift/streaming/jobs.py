@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netsift.functions.labels import service_key
-from netsift.operators.capture_store import load_batch, read_store
+from netsift.operators.capture_store import load_batch, loaded_batches, read_store
+from netsift.sources.capture import good_lines, judge_lines
 from netsift.operators.labels import apply_corrections, latest_corrections
 from netsift.operators.scoring import active_model, score
 from netsift.sources.tables import connections, read_table
 from netsift.streaming.sources import (batch_writer, latest_per_key, run_to_end, state_folder,
-                                       table_stream, unique_connections)
+                                       committed_batches, table_stream, unique_connections)
 
 
 def stream_dedupe_connections(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
@@ -114,6 +115,8 @@ def stream_ingest_capture_files(spark: SparkSession, folder: str, state: str | N
         load_batch(df.sparkSession, df, store, int(batch_id))
 
     run_to_end(lines.writeStream.foreachBatch(load), f"{base}/checkpoint")
+    if not loaded_batches(spark, store):
+        return good_lines(judge_lines(read_table(spark, folder, "capture_lines").limit(0)))
     return read_store(spark, store)
 
 
@@ -139,7 +142,7 @@ def stream_label_corrections(spark: SparkSession, folder: str, state: str | None
 
 def latest_corrections_from_batches(spark: SparkSession, path: str) -> DataFrame:
     """Latest correction per connection across all written micro-batches."""
-    rows = spark.read.parquet(path)
+    rows = committed_batches(spark, path)
     best = rows.groupBy("conn_id").agg(F.max(F.struct("updated_at", "update_id", "key")).alias("u"))
     return best.select("conn_id", F.col("u.update_id").alias("update_id"), F.col("u.key").alias("key"))
 

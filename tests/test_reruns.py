@@ -27,6 +27,18 @@ def test_ingest_rerun_is_idempotent(spark, sf0001, tmp_path):
     out = str(tmp_path / "ingest")
     first = C.ingest_capture_lines_job(spark, sf0001, out).count()
     assert first == C.ingest_capture_lines_job(spark, sf0001, out).count()
-    quarantined = spark.read.parquet(f"{out}/quarantine")
+    from netsift.sources.tables import read_latest
+
+    quarantined = read_latest(spark, f"{out}/quarantine")
     assert quarantined.count() > 0
     assert {r["reason"] for r in quarantined.select("reason").distinct().collect()} <= {"field_count", "bad_value"}
+
+
+def test_reruns_keep_earlier_versions(spark, sf0001, tmp_path):
+    import os
+
+    out = str(tmp_path / "clean2")
+    P.dedupe_conn_log_job(spark, sf0001, out)
+    P.dedupe_conn_log_job(spark, sf0001, out)
+    versions = [d for d in os.listdir(out) if d.startswith("v=")]
+    assert len(versions) == 2
