@@ -16,9 +16,9 @@ def language_id_job(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, by models of the other three quarters of the collection."""
     docs = read_table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 4) == 2
-    found = identify_language(docs, fit_models(docs.where(~held_out)))
-    return found.withColumn("held_out", held_out).select(
-        "doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+    found = identify_language(F.col("text"), fit_models(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", "found.*")
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +27,6 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = fold(F.col("doc_id"), 5) == 0
     model = fit_toxicity(docs, labels.where(~held_out))
-    return find_passages(docs, model, ["doc_id"]).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
-        "passages")
+    found = docs.select("doc_id", held_out.alias("held_out"), find_passages(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+                        "found.passages")

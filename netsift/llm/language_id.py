@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.llm.text import Words, letter_words, slices, sum_by_text
@@ -161,7 +161,7 @@ def estimate(lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> LanguageModel
     return models
 
 
-def _judge(models: LanguageModels, words: Words) -> dict[str, pa.Array]:
+def _judge(models: LanguageModels, words: Words) -> pa.StructArray:
     """Language, score, cross-entropy and rejection of each text."""
     texts, langs = len(words.counts), len(models.langs)
     cost = np.zeros((len(words.forms), langs + 1))  # the last column counts characters
@@ -174,37 +174,35 @@ def _judge(models: LanguageModels, words: Words) -> dict[str, pa.Array]:
     size = total[:, -1]
     known = (size > 0) & (langs > 0)
     if not known.any():
-        return {"lang_pred": pa.array([UNKNOWN] * texts), "score": np.zeros(texts),
-                "cross_entropy": pa.nulls(texts, pa.float64()), "rejected": np.ones(texts, bool)}
+        return _verdicts([UNKNOWN] * texts, np.zeros(texts), pa.nulls(texts, pa.float64()), np.ones(texts, bool))
     entropy = total[:, :-1] / np.maximum(size, 1)[:, None]
     best = entropy.argmin(axis=1)
     lowest = entropy[np.arange(texts), best]
     odds = np.exp(-(entropy - lowest[:, None]) * (size / CORRELATED)[:, None]).sum(axis=1)
     limit = (models.mean[best] + REJECT_MARGIN
              + REJECT_DEVIATIONS * models.deviation[best] * np.sqrt(CORRELATED / np.maximum(size, 1)))
-    return {"lang_pred": pa.array([models.langs[b] if k else UNKNOWN for b, k in zip(best, known)]),
-            "score": np.where(known, 1 / odds, 0.0),
-            "cross_entropy": pa.array(lowest, pa.float64(), mask=~known),
-            "rejected": ~known | (lowest > limit)}
+    return _verdicts([models.langs[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, 1 / odds, 0.0),
+                     pa.array(lowest, pa.float64(), mask=~known), ~known | (lowest > limit))
 
 
-def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected`` to each ``doc_id``.
+def _verdicts(langs: list[str], score: np.ndarray, entropy: pa.Array, rejected: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(score), entropy, pa.array(rejected)],
+                                      ["lang_pred", "score", "cross_entropy", "rejected"])
+
+
+def identify_language(text: Column, models: LanguageModels) -> Column:
+    """A struct of ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected`` for each text.
 
     Whole texts count. A null text, one without letters, or any text when no language was
     learned gets ``und``, score 0, no cross-entropy, and is rejected. Of languages that tie,
-    the first in alphabetical order wins. Repeated rows each get a result. Other columns of
-    ``docs`` are not read.
+    the first in alphabetical order wins. The score, from 0 to 1, is the language's share of
+    the likelihood.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = SparkSession.active().sparkContext.broadcast(models)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.column("text")):
-                rows = batch.slice(part.start, part.stop - part.start)
-                found = _judge(shared.value, letter_words(rows.column("text")))
-                yield pa.record_batch({"doc_id": rows.column("doc_id"), **found})
+    @F.arrow_udf("struct<lang_pred string, score double, cross_entropy double, rejected boolean>")
+    def judge(texts: pa.Array) -> pa.Array:
+        found = [_judge(shared.value, letter_words(texts[part])) for part in slices(texts)]
+        return pa.concat_arrays(found)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        judge, f"doc_id {kind}, lang_pred string, score double, cross_entropy double, rejected boolean")
+    return judge(text)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.llm.text import Words, letter_words, slices
@@ -130,8 +130,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     model.cost = math.log1p(-min(0.5, in_toxic.sum() / whole.toxic_words))
     shares = (in_clean + PRIOR / len(in_clean)) / max(whole.clean_words, 1)
     model.decay = _decay(model.log_odds, shares, model.cost)
-    by_chance = (sample.where("toxic = 0").transform(lambda clean: find_passages(clean, model, []))
-                 .select(F.explode("passages.score").alias("score")).agg(F.count("*"), F.avg("score")).first())
+    by_chance = (sample.where("toxic = 0").select(find_passages(F.col("text"), model).alias("found"))
+                 .select(F.explode("found.passages.score").alias("score")).agg(F.count("*"), F.avg("score")).first())
     model.rate = (by_chance[0] + PRIOR) * math.exp(model.decay * (by_chance[1] or 0)) / max(whole.clean_words, 1)
     return model
 
@@ -194,32 +194,29 @@ def _chance(scores: list[float], size: int, model: ToxicityModel) -> float:
     return -max(0.0, float(np.cumsum(surprise).max())) if scores else 0.0
 
 
-def find_passages(docs: DataFrame, model: ToxicityModel, keys: list[str]) -> DataFrame:
-    """Toxic passages and toxicity of every text, beside its ``keys`` columns.
+def find_passages(text: Column, model: ToxicityModel) -> Column:
+    """A struct of a text's toxic ``passages`` and its toxicity ``score``.
 
     ``passages`` lists all maximal segments with their first and last word (letter runs,
-    counted from 0) and score. ``score``, from 0 to 1, is 0.5 where clean texts of that length
-    show such evidence once in ``1 / SIGNIFICANCE`` cases. Null and empty texts have no
-    passages, as have texts without evidence words; these score near 0. Repeated rows each get
-    a result. Other columns are not read.
+    counted from 0) and score. The text's ``score``, from 0 to 1, is 0.5 where clean texts of
+    that length show such evidence once in ``1 / SIGNIFICANCE`` cases. Null and empty texts and
+    those without evidence words have no passages and score near 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model)
     passage = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("score", pa.float64())])
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        for batch in batches:
-            for part in slices(batch.column("text")):
-                rows = batch.slice(part.start, part.stop - part.start)
-                words = letter_words(rows.column("text"))
-                found = _passages(words, own)
-                chance = np.exp([_chance([x[2] for x in each], size, own)
-                                 for each, size in zip(found, words.counts)])
-                listed = [[dict(zip(("first_word", "last_word", "score"), x)) for x in each] for each in found]
-                yield pa.record_batch({**{k: rows.column(k) for k in keys},
-                                       "passages": pa.array(listed, pa.list_(passage)),
-                                       "score": SIGNIFICANCE / (SIGNIFICANCE + chance)})
-
-    kinds = "".join(f"`{k}` {docs.schema[k].dataType.simpleString()}, " for k in keys)
-    return docs.select(*keys, "text").mapInArrow(
-        find, kinds + "passages array<struct<first_word long, last_word long, score double>>, score double")
+    @F.arrow_udf("struct<passages array<struct<first_word long, last_word long, score double>>, score double>")
+    def find(texts: pa.Array) -> pa.Array:
+        done = []
+        for part in slices(texts):
+            words = letter_words(texts[part])
+            found = _passages(words, shared.value)
+            chance = np.exp([_chance([x[2] for x in each], size, shared.value)
+                             for each, size in zip(found, words.counts)])
+            listed = [[dict(zip(("first_word", "last_word", "score"), x)) for x in each] for each in found]
+            done.append(pa.StructArray.from_arrays(
+                [pa.array(listed, pa.list_(passage)), pa.array(SIGNIFICANCE / (SIGNIFICANCE + chance))],
+                ["passages", "score"]))
+        return pa.concat_arrays(done)
+
+    return find(text)
