@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsift.llm.decontamination import benchmark_overlaps
 from netsift.llm.language_id import fit_models, identify_language
+from netsift.llm.simhash import near_duplicates
 from netsift.llm.text import fold
 from netsift.llm.toxicity import find_passages, fit_toxicity
 from netsift.session import checkpoint_root
 from netsift.sources.tables import read_table
 
+#: Words of a shingle in the job for near duplicates.
+SHINGLE_WORDS = 3
+
 
 def language_id_job(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, by models of the other three quarters of the collection."""
@@ -30,3 +35,16 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     found = docs.select("doc_id", held_out.alias("held_out"), find_passages(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
                         "found.passages")
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document, by SimHash over three-word shingles."""
+    checkpoint_root(spark)
+    return near_duplicates(read_table(spark, folder, "documents"), SHINGLE_WORDS)
+
+
+def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that occurs in a document, with the place and extent of the overlap."""
+    found = benchmark_overlaps(F.col("text"), read_table(spark, folder, "benchmark"))
+    docs = read_table(spark, folder, "documents").select("doc_id", found.alias("found"))
+    return docs.select("doc_id", F.inline("found"))

@@ -49,7 +49,12 @@ def slices(texts: pa.Array, max_bytes: int = 8_000_000) -> Iterator[slice]:
 
 def letter_words(texts: pa.StringArray) -> Words:
     """Lower-case runs of letters; a null text has none."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), BETWEEN_WORDS, " ")
+    return words_of(texts, BETWEEN_WORDS)
+
+
+def words_of(texts: pa.StringArray, between: str) -> Words:
+    """Lower-case words of each text, given a pattern for what lies between them."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), between, " ")
     split = pc.split_pattern(spaced, " ")
     words = split.flatten().dictionary_encode()
     codes, counts = words.indices.to_numpy(), pc.list_value_length(split).to_numpy().astype(np.int64)
