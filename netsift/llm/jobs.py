@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsift.llm.byte_bpe import default_vocabulary_path, read_vocabulary, round_trip
 from netsift.llm.decontamination import benchmark_overlaps
 from netsift.llm.language_id import fit_models, identify_language
 from netsift.llm.simhash import near_duplicates
 from netsift.llm.text import fold
+from netsift.llm.token_files import ids_crc32, read_tokens, write_tokens
+from netsift.llm.topk import exact_top_k, scaled
 from netsift.llm.toxicity import find_passages, fit_toxicity
-from netsift.session import checkpoint_root
+from netsift.session import checkpoint_root, fresh_folder
 from netsift.sources.tables import read_table
 
 #: Words of a shingle in the job for near duplicates.
 SHINGLE_WORDS = 3
+#: Id that the job for token files puts after each document.
+END_ID = 2
 
 
 def language_id_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,4 +52,27 @@ def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that occurs in a document, with the place and extent of the overlap."""
     found = benchmark_overlaps(F.col("text"), read_table(spark, folder, "benchmark"))
     docs = read_table(spark, folder, "documents").select("doc_id", found.alias("found"))
-    return docs.select("doc_id", F.inline("found"))
+    return docs.select("doc_id", F.inline_outer("found")).where("item_id is not null")
+
+
+def byte_bpe_job(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Encode every document by a rank file, decode the ids again, and return digests of both."""
+    vocabulary = read_vocabulary(ranks or default_vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    docs = read_table(spark, folder, "documents").select("doc_id", round_trip(F.col("text"), vocabulary).alias("found"))
+    return docs.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join("found.ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2("found.decoded", 256).alias("decoded_sha256"))
+
+
+def token_files_job(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of every document to token files and describe what they hold."""
+    path = fresh_folder(spark, "tokens")
+    write_tokens(read_table(spark, folder, "documents"), path,
+                 tokenizer or default_vocabulary_path("word_bpe_49k.json"), END_ID)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+
+
+def top_k_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", scaled(F.col("embedding"), 64).alias("vector"))
+    return exact_top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)

@@ -131,7 +131,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     shares = (in_clean + PRIOR / len(in_clean)) / max(whole.clean_words, 1)
     model.decay = _decay(model.log_odds, shares, model.cost)
     by_chance = (sample.where("toxic = 0").select(find_passages(F.col("text"), model).alias("found"))
-                 .select(F.explode("found.passages.score").alias("score")).agg(F.count("*"), F.avg("score")).first())
+                 .select(F.explode_outer("found.passages.score").alias("score")).agg(F.count("score"), F.avg("score")).first())
     model.rate = (by_chance[0] + PRIOR) * math.exp(model.decay * (by_chance[1] or 0)) / max(whole.clean_words, 1)
     return model
 
