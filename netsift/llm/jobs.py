@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from netsift.llm.byte_bpe import default_vocabulary_path, read_vocabulary, round_trip
 from netsift.llm.decontamination import benchmark_overlaps
 from netsift.llm.language_id import fit_models, identify_language
+from netsift.llm.license_scan import index_templates, scan_licenses, summarise_licenses
+from netsift.llm.sharding import read_shards, write_shards
 from netsift.llm.simhash import near_duplicates
 from netsift.llm.text import fold
 from netsift.llm.token_files import ids_crc32, read_tokens, write_tokens
@@ -20,6 +22,8 @@ from netsift.sources.tables import read_table
 SHINGLE_WORDS = 3
 #: Id that the job for token files puts after each document.
 END_ID = 2
+#: Text that the job for shards puts in one shard at most.
+SHARD_BYTES = 8 << 20
 
 
 def language_id_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +80,18 @@ def top_k_job(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", scaled(F.col("embedding"), 64).alias("vector"))
     return exact_top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
+
+
+def sharding_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to shards of at most 8 MiB of text, and list which holds which."""
+    checkpoint_root(spark)
+    path = fresh_folder(spark, "shards")
+    write_shards(read_table(spark, folder, "documents"), path, SHARD_BYTES)
+    return read_shards(spark, path).select(
+        "doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+
+
+def license_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or contains, and where."""
+    docs = read_table(spark, folder, "documents")
+    return summarise_licenses(scan_licenses(docs, index_templates(docs)))
