@@ -7,6 +7,7 @@ and carry page indexes, so that a reader fetches only the documents and columns
 from __future__ import annotations
 
 import functools
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -31,41 +32,69 @@ LAYOUT = {
     "parquet.page.row.count.limit": "1000",
 }
 #: Word forms whose ids a Python worker remembers between batches.
-FORMS_KEPT = 300_000
+FORMS_KEPT = 500_000
+#: Mark of the tokens that end a word, words that are certainly one such unit, and how many share a string.
+WORD_END = "</w>"
+PLAIN = re.compile(r"[a-zß-öø-ÿ]+").fullmatch
+JOINED = 500
+#: Stands after each text's words. It is upper case, so no word of a lower-case text equals it.
+TEXT_END = "END"
 
 
 class WordEncoder:
     """Encodes texts by their distinct words, which the tokenizer never joins across a blank."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end_id: int):
+        self.end_id = end_id
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, texts: pa.StringArray, end_id: int) -> pa.ListArray:
-        """Ids of each text and ``end_id``; a null text is empty.
+        ends = {number for token, number in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)}
+        self.ends_word = np.isin(np.arange(self.tokenizer.get_vocab_size()), list(ends))
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = {TEXT_END: 0}
+        self.ids = pa.array([[self.end_id]], pa.list_(pa.int32()))
+
+    def _learn(self, forms: list[str]) -> None:
+        """Encode new forms. Plain words share long strings, as each ends with a word-end token."""
+        plain = [form for form in forms if PLAIN(form)]
+        other = [form for form in forms if not PLAIN(form)]
+        joined = [" ".join(plain[at:at + JOINED]) for at in range(0, len(plain), JOINED)]
+        found = [np.array(each.ids, np.int32) for each in self.tokenizer.encode_batch_fast(
+            joined + other, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.int32), *found])
+        words = sum(map(len, found[:len(joined)]))
+        ends = np.concatenate([[0], np.flatnonzero(self.ends_word[ids[:words]]) + 1,
+                               words + np.cumsum([len(each) for each in found[len(joined):]], dtype=np.int64)])
+        self.ids = pa.concat_arrays([self.ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))])
+        self.known.update(zip(plain + other, range(len(self.known), len(self.ids))))
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """Ids of each text and the end id; a null text is empty.
 
         Blanks before punctuation and lower-case letters change no id, and leave fewer forms.
         """
         lower = pc.ascii_lower(pc.fill_null(texts, ""))
         spaced = pc.replace_substring_regex(lower, r"([a-z])([,.;:!?|]+)(\s|$)", r"\1 \2 ")
-        split = pc.split_pattern(pc.replace_substring(spaced, "\n", " "), " ")
+        ended = pc.binary_join_element_wise(pc.replace_substring(spaced, "\n", " "), TEXT_END, " ")
+        split = pc.split_pattern(ended, " ")
         words = split.flatten().dictionary_encode()
         forms = words.dictionary.to_pylist()
         fresh = [form for form in forms if form not in self.known]
         if len(self.known) + len(fresh) > FORMS_KEPT:
-            self.known, fresh = {}, forms
-        found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        self.known.update(zip(fresh, [each.ids for each in found]))
-        each = pa.array([self.known[form] for form in forms], pa.list_(pa.int32())).take(words.indices)
-        ends = (each.offsets.to_numpy() - each.offsets[0].as_py())[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        ids = np.insert(each.flatten().to_numpy(), ends[1:], end_id)
-        return pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends)), pa.int32()), pa.array(ids, pa.int32()))
+            self.forget()
+            fresh = [form for form in forms if form != TEXT_END]
+        self._learn(fresh)
+        number = np.array([self.known[form] for form in forms], np.int32)
+        ids = self.ids.take(pa.array(number[words.indices.to_numpy()]))
+        ends = ids.offsets.take(pc.subtract(split.offsets, split.offsets[0]))
+        return pa.ListArray.from_arrays(pc.subtract(ends, ends[0]), ids.flatten())
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+def _encoder(definition: str, end_id: int) -> WordEncoder:
+    return WordEncoder(definition, end_id)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -80,10 +109,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, written = _encoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, part, written = _encoder(definition.value, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch.column("text")):
-                ids = encoder.encode(batch.column("text")[rows], end_id)
+                ids = encoder.encode(batch.column("text")[rows])
                 counts = pc.list_value_length(ids).to_numpy().astype(np.int64)
                 before = written + np.cumsum(counts) - counts
                 written += int(counts.sum())
