@@ -25,11 +25,11 @@ from netsift.llm.text import slices
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces contracted in one recursive query, and the rows that it may pile up before it starts anew.
-PIECES_AT_ONCE = 60_000
-ROWS_HELD = 8_000_000
+PIECES_AT_ONCE = 40_000
+ROWS_HELD = 4_000_000
 #: Longer pieces are cut first where no token can reach across.
 LONG_PIECE = 64
-TOKENS_AT_ONCE = 2_000_000
+TOKENS_AT_ONCE = 500_000
 
 CONTRACT = """
 with recursive state as (
@@ -225,5 +225,6 @@ def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
                 ids = codec.encode(texts[part])
                 done.append(pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"]))
             yield pa.concat_arrays(done)
+        codec.db.close()
 
     return both(text)

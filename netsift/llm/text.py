@@ -32,10 +32,11 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
-def slices(texts: pa.Array, max_bytes: int = 8_000_000) -> Iterator[slice]:
+def slices(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[slice]:
     """Consecutive row ranges holding about ``max_bytes`` of text; a longer text stands alone.
 
-    Work arrays then follow the size of a slice, not of the Arrow batch it came in.
+    Work arrays then follow the size of a slice, not of the Arrow batch it came in. Memory that
+    they leave behind goes back to the system before the next slice.
     """
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes.astype(np.int64))
@@ -44,6 +45,7 @@ def slices(texts: pa.Array, max_bytes: int = 8_000_000) -> Iterator[slice]:
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
