@@ -12,16 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BITS = 64
+BITS = 64  # of a hash
 
 
 def shard_key() -> Column:
-    """64 hash bits of a row: the first half from ``doc_id``, the rest from the row's position.
-
-    Rows with one id thus stay together as long as they fit in a shard, and split otherwise.
-    """
-    position = F.xxhash64(F.monotonically_increasing_id())
-    return F.xxhash64("doc_id").bitwiseAND(F.lit(-1 << 32)).bitwiseOR(position.bitwiseAND(F.lit((1 << 32) - 1)))
+    """64 hash bits of a row, from its id and text."""
+    return F.xxhash64("doc_id", "text")
 
 
 def _prefix(key: Column, depth: int | Column) -> Column:
@@ -32,8 +28,10 @@ def _prefix(key: Column, depth: int | Column) -> Column:
 def build_directory(docs: DataFrame, max_bytes: int) -> tuple[int, DataFrame]:
     """Bits of the directory's index, and rows of (``slot``, ``shards``).
 
-    Each of the ``shards`` under a slot has ``depth`` and ``prefix``. Together they cover every
-    possible hash. A shard exceeds ``max_bytes`` only if it holds a single larger document.
+    Each of the ``shards`` under a slot has ``depth`` and ``prefix``; together they cover every
+    possible hash. More bits can't split repeated rows, so a bucket that is too large with these
+    alone has several ``parts``, to be filled in turn. Otherwise only a single larger document
+    exceeds ``max_bytes``.
     """
     sizes = docs.select(shard_key().alias("key"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")).checkpoint()
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
@@ -42,33 +40,39 @@ def build_directory(docs: DataFrame, max_bytes: int) -> tuple[int, DataFrame]:
     open_, closed = sizes, []
     while True:
         held = open_.groupBy(_prefix(F.col("key"), depth).alias("prefix")).agg(
-            F.sum("bytes").alias("bytes"), F.count("*").alias("docs"))
-        buckets = slots.join(held, "prefix", "left").withColumn(
-            "full", (F.coalesce("bytes", F.lit(0)) > max_bytes) & (F.col("docs") > 1) & F.lit(depth < BITS)).checkpoint()
-        closed.append(buckets.where("not coalesce(full, false)").select(F.lit(depth).alias("depth"), "prefix"))
+            F.sum("bytes").alias("bytes"), F.count("*").alias("docs"), F.min("key").alias("low"), F.max("key").alias("high"))
+        large = (F.coalesce("bytes", F.lit(0)) > max_bytes) & (F.col("docs") > 1)
+        repeated = F.col("low") == F.col("high")
+        buckets = slots.join(held, "prefix", "left").select(
+            "prefix", F.coalesce(large & ~repeated, F.lit(False)).alias("full"),
+            F.when(large & repeated, F.ceil(2 * F.col("bytes") / max_bytes)).otherwise(1).alias("parts")).checkpoint()
+        closed.append(buckets.where("not full").select(F.lit(depth).alias("depth"), "prefix", "parts"))
         over = buckets.where("full").select("prefix")
         if over.isEmpty():
             break
-        open_ = open_.withColumn("prefix", _prefix(F.col("key"), depth)).join(over, "prefix", "left_semi").select("key", "bytes")
+        open_ = open_.withColumn("prefix", _prefix(F.col("key"), depth)).join(over, "prefix", "left_semi").select(
+            "key", "bytes").checkpoint()
         slots = over.select(F.explode(F.array(F.col("prefix") * 2, F.col("prefix") * 2 + 1)).alias("prefix"))
         depth += 1
     leaves = reduce(DataFrame.union, closed)
     slot = F.call_function("shiftright", F.col("prefix"), (F.col("depth") - first).cast("int"))
-    return first, leaves.groupBy(slot.alias("slot")).agg(F.collect_list(F.struct("depth", "prefix")).alias("shards"))
+    return first, leaves.groupBy(slot.alias("slot")).agg(F.collect_list(F.struct("depth", "prefix", "parts")).alias("shards"))
 
 
 def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
-    """Add ``shard`` to every row, a name made of the bucket's depth and prefix.
+    """Add ``shard`` to every row, a name made of the bucket's depth and prefix and the part.
 
     Shards hold at most ``max_bytes`` of text in UTF-8; null texts count as empty. A column
     ``shard`` that ``docs`` has already is replaced.
     """
     first, directory = build_directory(docs, max_bytes)
-    own = F.struct(*docs.columns).alias("row")
-    keyed = docs.select(own, shard_key().alias("key")).withColumn("slot", _prefix(F.col("key"), first))
-    fits = F.filter("shards", lambda s: _prefix(F.col("key"), s["depth"]) == s["prefix"])
-    return (keyed.join(directory, "slot").select("row.*", F.get(fits, F.lit(0)).alias("_shard"))
-            .withColumn("shard", F.concat_ws("-", "_shard.depth", "_shard.prefix")).drop("_shard"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), shard_key().alias("key"),
+                        F.monotonically_increasing_id().alias("turn")).withColumn("slot", _prefix(F.col("key"), first))
+    own = F.get(F.filter("shards", lambda shard: _prefix(F.col("key"), shard["depth"]) == shard["prefix"]), F.lit(0))
+    placed = keyed.join(directory, "slot").select("row", "turn", own.alias("own"))
+    return placed.select("row.*", F.concat_ws(
+        "-", F.lit("bucket"), "own.depth", "own.prefix", F.pmod("turn", "own.parts")).alias("_shard")).drop(
+            "shard").withColumnRenamed("_shard", "shard")
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int) -> None:
@@ -79,4 +83,4 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int) -> None:
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """All documents with their ``shard``; a filter on it reads only that shard's file."""
-    return spark.read.option("basePath", path).parquet(path).withColumn("shard", F.col("shard").cast("string"))
+    return spark.read.parquet(path)
