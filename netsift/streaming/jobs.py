@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netsift.functions.labels import service_key
-from netsift.operators.capture_store import load_batch, loaded_batches, read_store
+from netsift.operators.capture_store import has_batches, load_lines, read_store
 from netsift.sources.capture import good_lines, judge_lines
 from netsift.operators.labels import apply_corrections, latest_corrections
 from netsift.operators.scoring import active_model, score
@@ -112,10 +112,10 @@ def stream_ingest_capture_files(spark: SparkSession, folder: str, state: str | N
     lines = table_stream(spark, folder, "capture_lines", files_per_batch)
 
     def load(df: DataFrame, batch_id: int) -> None:
-        load_batch(df.sparkSession, df, store, int(batch_id))
+        load_lines(df.sparkSession, df, F.lit(int(batch_id)), store)
 
     run_to_end(lines.writeStream.foreachBatch(load), f"{base}/checkpoint")
-    if not loaded_batches(spark, store):
+    if not has_batches(spark, store):
         return good_lines(judge_lines(read_table(spark, folder, "capture_lines").limit(0)))
     return read_store(spark, store)
 
