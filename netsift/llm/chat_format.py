@@ -49,6 +49,7 @@ def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     logarithm of the longest path.
     """
     key = ["conv_id", "message_id"]
+    messages = messages.select(*key, "parent_id", "score").checkpoint()
     ids = messages.select(F.col("conv_id"), F.col("message_id").alias("up"), F.lit(True).alias("present")).distinct()
     reach = (messages.select(*key, F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0)).alias("total"))
              .join(ids, ["conv_id", "up"], "left")
@@ -74,7 +75,7 @@ def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
               .select("conv_id", "branch", "message_id"))
     for jump in reversed(jumps):
         above = marked.join(jump.where("up is not null"), key).select("conv_id", "branch", F.col("up").alias("message_id"))
-        marked = marked.select("conv_id", "branch", "message_id").union(above)
+        marked = marked.union(above).checkpoint()
     return marked.join(rooted.select(*key, "depth"), key).select("conv_id", "branch", "message_id", "depth")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BITS = 64  # of a hash
+#: A directory whose index has at most so many bits is broadcast; a larger one is joined by a shuffle.
+BROADCAST_BITS = 14
 
 
 def shard_key() -> Column:
@@ -69,6 +71,7 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     keyed = docs.select(F.struct(*docs.columns).alias("row"), shard_key().alias("key"),
                         F.monotonically_increasing_id().alias("turn")).withColumn("slot", _prefix(F.col("key"), first))
     own = F.get(F.filter("shards", lambda shard: _prefix(F.col("key"), shard["depth"]) == shard["prefix"]), F.lit(0))
+    directory = F.broadcast(directory) if first <= BROADCAST_BITS else directory
     placed = keyed.join(directory, "slot").select("row", "turn", own.alias("own"))
     return placed.select("row.*", F.concat_ws(
         "-", F.lit("bucket"), "own.depth", "own.prefix", F.pmod("turn", "own.parts")).alias("_shard")).drop(
