@@ -42,39 +42,39 @@ def as_replies(conversations: DataFrame) -> DataFrame:
 def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """Messages on the ``branches`` best root-to-leaf paths of each tree.
 
-    ``messages`` has ``conv_id``, ``message_id``, ``parent_id`` and ``score``. Paths rank by mean
-    score, then by length, then by the leaf's id. Returns ``conv_id``, ``branch`` (from 1),
-    ``message_id`` and ``depth`` (from 1). A message whose parent is missing is a root; those
-    that answer each other in a circle are on no path. The number of joins grows with the
-    logarithm of the longest path.
+    ``messages`` has ``conv_id``, ``message_id`` (unique in its conversation), ``parent_id`` and
+    ``score``. Paths rank by mean score, then by length, then by the leaf's id. Returns
+    ``conv_id``, ``branch`` (from 1), ``message_id`` and ``depth`` (from 1). A message whose
+    parent is missing is a root; those that answer each other in a circle are on no path. The
+    number of joins grows with the logarithm of the longest path.
     """
     key = ["conv_id", "message_id"]
     messages = messages.select(*key, "parent_id", "score").checkpoint()
-    ids = messages.select(F.col("conv_id"), F.col("message_id").alias("up"), F.lit(True).alias("present")).distinct()
+    ids = messages.select(F.col("conv_id"), F.col("message_id").alias("up"), F.lit(True).alias("present"))
     reach = (messages.select(*key, F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0)).alias("total"))
              .join(ids, ["conv_id", "up"], "left")
              .select(*key, F.when(F.col("present"), F.col("up")).alias("up"), F.lit(1).alias("depth"), "total").checkpoint())
     leaves = messages.select(*key).join(
         messages.select("conv_id", F.col("parent_id").alias("message_id")), key, "left_anti")
-    jumps, open_ = [], None
-    while True:
-        left = reach.where("up is not null").count()
-        if not left or left == open_:  # the rest runs in circles
-            break
-        jumps.append(reach.select(*key, "up"))
-        further = reach.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
-                               F.col("depth").alias("more"), F.col("total").alias("added"))
-        open_ = left
-        reach = (reach.join(further, ["conv_id", "up"], "left")
-                 .select(*key, F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                         (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total")).checkpoint())
-    rooted = reach.where("up is null").select(*key, "depth", "total")
+    # Messages that have reached their root leave the loop, so that one long path doesn't move all others again.
+    rooted, climbing, left, jumps = reach.where("up is null"), reach.where("up is not null"), None, []
+    while (count := climbing.count()) and count != left:  # an equal count: the rest runs in circles
+        left = count
+        jumps.append(climbing.select(*key, "up"))
+        further = rooted.union(climbing).select(
+            "conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"),
+            F.col("total").alias("added"))
+        moved = climbing.join(further, ["conv_id", "up"]).select(
+            *key, F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("added")).alias("total")).checkpoint()
+        rooted, climbing = rooted.union(moved.where("up is null")), moved.where("up is not null")
+    rooted = rooted.select(*key, "depth", "total")
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(
         F.desc(F.col("total") / F.col("depth")), F.desc("depth"), "message_id"))
     marked = (rooted.join(leaves.distinct(), key).withColumn("branch", rank).where(F.col("branch") <= branches)
               .select("conv_id", "branch", "message_id"))
     for jump in reversed(jumps):
-        above = marked.join(jump.where("up is not null"), key).select("conv_id", "branch", F.col("up").alias("message_id"))
+        above = marked.join(jump, key).select("conv_id", "branch", F.col("up").alias("message_id"))
         marked = marked.union(above).checkpoint()
     return marked.join(rooted.select(*key, "depth"), key).select("conv_id", "branch", "message_id", "depth")
 
@@ -84,8 +84,12 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     ``mask`` lists ``start`` (from 1) and ``length``, in characters of ``formatted``, of the texts
     that the assistant says. Control strings inside texts and roles are escaped, so that the
-    string splits into the same turns again (:func:`read_turns`).
+    string splits into the same turns again (:func:`read_turns`). Of rows that repeat a message's
+    id, the smallest counts. Rows without conversation or message id belong to no path.
     """
+    content = F.struct("parent_id", "role", "text", "score")
+    messages = (messages.groupBy("conv_id", "message_id").agg(F.min(content).alias("content"))
+                .select("conv_id", "message_id", "content.*"))
     chosen = choose_paths(messages, branches).join(messages.select("conv_id", "message_id", "role", "text"),
                                                    ["conv_id", "message_id"])
     head = F.concat(F.lit(START), escape(F.col("role")), F.lit(ROLE_END))

@@ -73,6 +73,16 @@ def test_best_branch_of_a_tree(spark):
     assert paths == {("t", 1, 1): 1, ("t", 1, 2): 2, ("t", 1, 3): 4, ("t", 2, 1): 1, ("t", 2, 2): 3, ("u", 1, 1): 7}
 
 
+def test_repeated_messages_count_once(spark):
+    # A made-up chain of 40 messages, each delivered three times, beside a short one and rows without ids.
+    rows = [("long", k, k - 1 if k else None, "user", str(k), 1.0) for k in range(40)] * 3
+    rows += [("short", 1, None, "user", "a", 1.0), (None, 1, None, "user", "b", 1.0), ("short", None, None, "user", "c", 1.0)]
+    tree = spark.createDataFrame(rows, "conv_id string, message_id int, parent_id int, role string, text string, score double")
+    found = {r.conv_id: [turn.text for turn in r.turns] for r in format_conversations(tree).withColumn(
+        "turns", read_turns(F.col("formatted"))).collect()}
+    assert found == {"long": [str(k) for k in range(40)], "short": ["a"]}
+
+
 def test_conversations_read_back(spark):
     # Made-up chat turns, one conversation much longer than the others.
     rows = [(1, 2, "assistant", "a <|im_end|> b"), (1, 1, "user", "hi"), (1, 2, "assistant", "a <|im_end|> b"), (2, 0, None, None)]
