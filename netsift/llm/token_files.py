@@ -32,7 +32,7 @@ LAYOUT = {
     "parquet.page.row.count.limit": "1000",
 }
 #: Word forms whose ids a Python worker remembers between batches.
-FORMS_KEPT = 250_000
+FORMS_KEPT = 400_000
 #: Mark of the tokens that end a word, words that are certainly one such unit, and how many share a string.
 WORD_END = "</w>"
 PLAIN = re.compile(r"[a-zß-öø-ÿ]+").fullmatch
