@@ -1,91 +1,117 @@
 """Nearest-centroid search on numpy blocks, run inside Spark tasks.
 
-A block of vectors is compared with every distinct centroid through one matrix
-product (``|x|^2 - 2 x.c + |c|^2``), which is fast but rounds differently from the
-plain sum of squared differences.  The product therefore only shortlists: a row whose
-best approximate distance has a rival within a safe margin is re-measured exactly as
-``sum((x - c)^2)`` against every centroid, and the smallest exact distance wins, ties
-going to the lowest cluster.  Identical centroids are searched once and resolve to
-their lowest cluster id.  The result is the exact nearest centroid, not an
-approximation.
+A vector is held as its leading values plus, per categorical column, the position of
+the one further dimension that isn't zero (-1 for none).  The value at such a position
+is the same for all rows (``tail``), so rows stay short however many categories exist.
+
+A block is compared with every distinct centroid through one matrix product
+(``|x|^2 - 2 x.c + |c|^2``) and a lookup per category, which is fast but rounds
+differently from the plain sum of squared differences.  The product therefore only
+shortlists: where several centroids lie within its rounding error, their distances are
+measured exactly, and the smallest wins, ties going to the lowest cluster.  Identical
+centroids are searched once and resolve to their lowest cluster id.  The result is the
+exact nearest centroid, not an approximation.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-# Relative width of the shortlist band; far wider than the rounding error of the product.
-_BAND = 1e-9
-# Rows re-measured exactly per chunk (bounds the temporary rows x clusters x dims array).
-_CHUNK = 128
+# Values expanded at a time when distances are measured exactly (bounds the temporary arrays).
+_CELLS = 1 << 20
+
 
+class Block:
+    """Vectors of one batch: leading values ``x`` (n, d) and category positions ``hot`` (n, b)."""
 
-def exact_sqdist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distance of each row of ``x`` to the matching row of ``c``."""
-    diff = x - c
-    return np.einsum("ij,ij->i", diff, diff)
+    def __init__(self, x: np.ndarray, hot: np.ndarray | None = None):
+        self.x = x
+        self.hot = np.zeros((x.shape[0], 0), np.int64) if hot is None else hot
+
+    def full(self, rows: np.ndarray, tail: np.ndarray) -> np.ndarray:
+        """The chosen rows with every dimension written out."""
+        d = self.x.shape[1]
+        out = np.zeros((rows.size, d + tail.size))
+        out[:, :d] = self.x[rows]
+        for h in self.hot[rows].T:
+            known = np.flatnonzero(h >= 0)
+            out[known, d + h[known]] = tail[h[known]]
+        return out
 
 
 class Centroids:
-    """Centroids prepared for repeated nearest searches (distinct rows and their norms)."""
+    """Centroids prepared for repeated searches; ``tail`` holds the values at category positions."""
 
-    def __init__(self, centroids: np.ndarray):
+    def __init__(self, centroids: np.ndarray, tail: np.ndarray | None = None):
         c = np.ascontiguousarray(centroids, dtype=np.float64)
+        self.tail = np.zeros(0) if tail is None else np.asarray(tail, dtype=np.float64)
         _, first = np.unique(c, axis=0, return_index=True)
         self.keep = np.sort(first).astype(np.int32)
         self.distinct = c[self.keep]
         self.norms = np.einsum("ij,ij->i", self.distinct, self.distinct)
         self.k = c.shape[0]
+        self.leading = c.shape[1] - self.tail.size
+        # Position -1 (no category) reads the zeros at the end of both tables.
+        products = self.distinct[:, self.leading:].T * self.tail[:, None]
+        self.products = np.vstack([products, np.zeros((1, self.keep.size))])
+        self.squares = np.append(self.tail ** 2, 0.0)
+        self.band = 8 * max(c.shape[1], 1) * np.finfo(np.float64).eps
+
 
+def exact_distances(block: Block, rows: np.ndarray, prep: Centroids, pos: np.ndarray) -> np.ndarray:
+    """Squared distance of each chosen row to the distinct centroid paired with it, summed in
+    order of the dimensions."""
+    out = np.empty(rows.size)
+    step = max(1, _CELLS // max(1, prep.distinct.shape[1]))
+    for s in range(0, rows.size, step):
+        diff = block.full(rows[s:s + step], prep.tail) - prep.distinct[pos[s:s + step]]
+        out[s:s + step] = np.ascontiguousarray((diff * diff).T).sum(axis=0)
+    return out
 
-def nearest(x: np.ndarray, centroids: np.ndarray | Centroids, c_norm: np.ndarray | None = None
-            ) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the nearest centroid (lowest on ties) and the exact squared distance.
 
-    ``x`` is (n, d); ``centroids`` is (k, d) or a prepared :class:`Centroids`.
-    Returns int32 indexes and float64 distances.
-    """
-    prep = centroids if isinstance(centroids, Centroids) else Centroids(centroids)
-    c, cn = prep.distinct, prep.norms
-    n = x.shape[0]
+def nearest_positions(block: Block, prep: Centroids) -> np.ndarray:
+    """Position among the distinct centroids of each row's nearest one."""
+    n = block.x.shape[0]
     if n == 0:
-        return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.float64)
-    x_norm = np.einsum("ij,ij->i", x, x)
-    approx = x @ c.T
+        return np.zeros(0, dtype=np.int64)
+    norms = np.einsum("ij,ij->i", block.x, block.x)
+    approx = block.x @ prep.distinct[:, :prep.leading].T
+    for h in block.hot.T:
+        approx += prep.products[h]
+        norms += prep.squares[h]
     approx *= -2.0
-    approx += x_norm[:, None]
-    approx += cn[None, :]
+    approx += prep.norms
     pos = approx.argmin(axis=1)
-    best = approx[np.arange(n), pos]
-    margin = _BAND * (x_norm + cn.max()) + 1e-300
-    rivals = (approx <= (best + margin)[:, None]).sum(axis=1) > 1
-    dist = exact_sqdist(x, c[pos])
-    multi = np.flatnonzero(rivals)
-    for s in range(0, multi.size, _CHUNK):
-        rows = multi[s:s + _CHUNK]
-        diff = x[rows, None, :] - c[None, :, :]
-        d = np.einsum("ijk,ijk->ij", diff, diff)
-        j = d.argmin(axis=1)
-        pos[rows] = j
-        dist[rows] = d[np.arange(rows.size), j]
-    return prep.keep[pos], dist
-
-
-def cluster_sums(idx: np.ndarray, x: np.ndarray, dist: np.ndarray, k: int,
-                 weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per-cluster (weighted) counts, cost (sum of distances) and vector sums for one block."""
-    if weight is None:
-        counts = np.bincount(idx, minlength=k).astype(np.int64)
-        cost = np.bincount(idx, weights=dist, minlength=k)
-        wx = x
-    else:
-        counts = np.bincount(idx, weights=weight, minlength=k).round().astype(np.int64)
-        cost = np.bincount(idx, weights=dist * weight, minlength=k)
-        wx = x * weight[:, None]
-    sums = np.zeros((k, x.shape[1]), dtype=np.float64)
-    if x.shape[0]:
-        order = np.argsort(idx, kind="stable")
-        sorted_idx = idx[order]
-        starts = np.flatnonzero(np.r_[True, sorted_idx[1:] != sorted_idx[:-1]])
-        sums[sorted_idx[starts]] = np.add.reduceat(wx[order], starts, axis=0)
-    return counts, cost, sums
+    limit = approx[np.arange(n), pos] + prep.band * (2 * norms + prep.norms[pos])
+    approx -= prep.band * prep.norms
+    close = approx <= limit[:, None]
+    several = np.flatnonzero(close.sum(axis=1) > 1)
+    if several.size:
+        row, cand = np.nonzero(close[several])
+        dist = exact_distances(block, several[row], prep, cand)
+        order = np.lexsort((cand, dist, row))
+        first = np.flatnonzero(np.r_[True, row[order][1:] != row[order][:-1]])
+        pos[several] = cand[order][first]
+    return pos
+
+
+def nearest(block: Block, prep: Centroids) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster of each row's nearest centroid (lowest on ties) and the exact squared distance."""
+    pos = nearest_positions(block, prep)
+    return prep.keep[pos], exact_distances(block, np.arange(pos.size), prep, pos)
+
+
+def add_cluster_sums(total: np.ndarray, counts: np.ndarray, idx: np.ndarray, block: Block,
+                     tail: np.ndarray, weight: np.ndarray) -> None:
+    """Add a block's weighted rows to the vector sums (k, dims) and counts of their clusters."""
+    if idx.size == 0:
+        return
+    d = block.x.shape[1]
+    counts += np.bincount(idx, weights=weight, minlength=counts.size)
+    order = np.argsort(idx, kind="stable")
+    found = idx[order]
+    starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+    total[found[starts], :d] += np.add.reduceat((block.x * weight[:, None])[order], starts, axis=0)
+    for h in block.hot.T:
+        known = np.flatnonzero(h >= 0)
+        np.add.at(total, (idx[known], d + h[known]), weight[known] * tail[h[known]])

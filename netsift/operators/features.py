@@ -1,24 +1,23 @@
 """Feature engineering: numeric vectors, standard-deviation scaling, category indexes, one-hot blocks.
 
-A fitted :class:`FeatureSpace` is the small, driver-side description of a vector
-layout: the numeric columns and their divisors, and for each categorical column its
-values in index order with a divisor per one-hot dimension.  Applying it is a
-projection over the data (plus a broadcast lookup of category indexes), so it runs
-inside Spark's generated code; fitting it takes two aggregations over the kept rows.
+A fitted :class:`FeatureSpace` describes a vector layout: the numeric columns with
+their divisors, and a table of every categorical value with its count and index.
+Applying it joins that table and projects; fitting it takes two aggregations over the
+kept rows.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsift.functions.frames import number_rows
 from netsift.schema import CATEGORICAL, NUMERIC
-
-# Largest category vocabulary (all columns together) held on the driver.
-MAX_VOCABULARY = 1_000_000
+from netsift.session import fresh_folder
 
 
 def no_missing(df: DataFrame, numeric: list[str], categorical: list[str] = ()) -> Column:
@@ -68,105 +67,139 @@ def vocabulary_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def fit_vocabulary(df: DataFrame, columns: list[str]) -> dict[str, list[tuple[str, int]]]:
-    """Per column, its values with counts in index order: count descending, value ascending."""
-    counts = vocabulary_counts(df, columns)
-    size = counts.count()
-    if size > MAX_VOCABULARY:
-        raise ValueError(f"category vocabulary of {size} values is too large to index")
-    vocab: dict[str, list[tuple[str, int]]] = {c: [] for c in columns}
-    for r in counts.collect():
-        vocab[r["column"]].append((r["value"], int(r["n"])))
-    for c in columns:
-        vocab[c].sort(key=lambda t: (-t[1], t[0]))
-    return vocab
+def fit_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Each column's values with count ``n`` and index ``idx``: count descending, value ascending.
+
+    The table is written and read again, so that Spark knows its size when it joins it.
+    """
+    ranked = number_rows(vocabulary_counts(df, columns), ["column"], [F.desc("n"), F.asc("value")], "idx")
+    path = fresh_folder(df.sparkSession, "vocabulary")
+    ranked.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def index_lookup(spark, vocab: dict[str, list[tuple[str, int]]], column: str) -> DataFrame:
-    """Lookup table ``(value, idx)`` for one column.  Its size is bounded by the vocabulary check."""
-    rows = [(v, i) for i, (v, _) in enumerate(vocab[column])]
-    return spark.createDataFrame(rows, f"`{column}` string, `{column}_idx` int")
+def vocabulary_sizes(vocab: DataFrame, columns: list[str]) -> dict[str, int]:
+    """How many values each column has."""
+    found = {r["column"]: int(r["m"]) for r in
+             vocab.groupBy("column").agg(F.count(F.lit(1)).alias("m")).collect()}
+    return {c: found.get(c, 0) for c in columns}
 
 
-def with_indexes(df: DataFrame, vocab: dict[str, list[tuple[str, int]]],
-                 columns: list[str]) -> DataFrame:
-    """Add ``<col>_idx`` for each column: its value's index, null when unseen or null."""
-    spark = df.sparkSession
+def with_indexes(df: DataFrame, vocab: DataFrame, columns: list[str], extra: list[str] = ()) -> DataFrame:
+    """Add ``<col>_idx`` for each column: its value's index, null when unseen or null.
+
+    ``extra`` vocabulary columns are added as ``<col>_<name>``.  Spark broadcasts the
+    vocabulary only while it is small.
+    """
     out = df
     for c in columns:
-        out = out.join(F.broadcast(index_lookup(spark, vocab, c)), c, "left")
+        lookup = vocab.where(F.col("column") == c).select(
+            F.col("value").alias(c), *[F.col(e).alias(f"{c}_{e}") for e in ["idx", *extra]])
+        out = out.join(lookup, c, "left")
     return out
 
 
-def one_hot_block(idx: Column, values: list[float]) -> Column:
-    """Array with ``values[i]`` at position ``idx`` and 0.0 elsewhere (all zeros when idx is null
-    or beyond the block)."""
-    if not values:
-        return F.array().cast("array<double>")
-    return F.transform(F.lit([float(v) for v in values]),
-                       lambda v, i: F.when(i == idx, v).otherwise(F.lit(0.0)))
+def one_hot_block(idx: Column, value: Column, width: int) -> Column:
+    """Array of ``width`` zeros but for ``value`` at position ``idx`` (none when idx is null or
+    beyond the block)."""
+    zeros = F.array_repeat(F.lit(0.0), F.lit(width))
+    hot = F.concat(F.array_repeat(F.lit(0.0), idx), F.array(value),
+                   F.array_repeat(F.lit(0.0), F.lit(width - 1) - idx))
+    return F.when(idx < width, hot).otherwise(zeros)
 
 
 @dataclass
 class FeatureSpace:
-    """A fitted vector layout: scaled numerics, then drop-last one-hot blocks per categorical column."""
+    """A fitted vector layout: scaled numerics, then drop-last one-hot blocks per categorical column.
+
+    ``vocab`` holds (column, value, n, idx) and ``sizes`` the number of values per column.
+    """
 
     numeric: list[str]
     numeric_scales: list[float]
-    categorical: list[str] = field(default_factory=list)
-    vocab: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
-    onehot_scales: dict[str, list[float]] = field(default_factory=dict)
+    categorical: list[str]
+    vocab: DataFrame | None
+    sizes: dict[str, int]
     n: int = 0
 
-    def dimensions(self) -> list[tuple[str, str, str | None, float]]:
-        """(name, column, value, scale) for each dimension, in vector order."""
-        dims = [(c, c, None, s) for c, s in zip(self.numeric, self.numeric_scales)]
+    def _offsets(self) -> dict[str, int]:
+        """Where each column's block starts behind the numeric dimensions."""
+        out, at = {}, 0
         for c in self.categorical:
-            values = self.vocab[c][:-1]
-            for (v, _), s in zip(values, self.onehot_scales[c]):
-                dims.append((f"{c}={v}", c, v, s))
-        return dims
+            out[c] = at
+            at += max(self.sizes[c] - 1, 0)
+        return out
 
     @property
     def width(self) -> int:
-        return len(self.dimensions())
-
-    def vector(self, df: DataFrame, out: str = "features") -> DataFrame:
-        """Add the scaled mixed vector; ``df`` must already carry the ``<col>_idx`` columns."""
-        parts = [F.array(*[divisor_expr(F.col(c), s)
-                           for c, s in zip(self.numeric, self.numeric_scales)])]
-        for c in self.categorical:
-            vals = [(1.0 / s if s > 0 else 0.0) for s in self.onehot_scales[c]]
-            parts.append(one_hot_block(F.col(f"{c}_idx"), vals))
-        return df.withColumn(out, F.concat(*parts) if len(parts) > 1 else parts[0])
+        return len(self.numeric) + sum(max(self.sizes[c] - 1, 0) for c in self.categorical)
+
+    def _scale(self, count: Column) -> Column:
+        """Sample deviation of a one-hot dimension whose value was seen ``count`` times."""
+        n = float(self.n)
+        return F.sqrt(count * (F.lit(n) - count) / n / (n - 1)) if self.n > 1 else F.lit(0.0)
+
+    def dimensions(self, spark: SparkSession) -> DataFrame:
+        """One row per dimension: position, name, column, value (null for numerics), scale."""
+        rows = [(i, c, c, None, float(s)) for i, (c, s) in enumerate(zip(self.numeric, self.numeric_scales))]
+        out = spark.createDataFrame(rows, "position int, name string, column string, value string, scale double")
+        for c, at in self._offsets().items():
+            used = self.vocab.where((F.col("column") == c) & (F.col("idx") < self.sizes[c] - 1))
+            out = out.unionByName(used.select(
+                (F.col("idx") + len(self.numeric) + at).cast("int").alias("position"),
+                F.concat(F.lit(f"{c}="), "value").alias("name"), "column", "value",
+                self._scale(F.col("n")).alias("scale")))
+        return out
+
+    def tail(self) -> np.ndarray:
+        """The value a row has at each one-hot dimension of its own categories (1 / scale)."""
+        out = np.zeros(self.width - len(self.numeric))
+        if out.size:
+            dims = self.dimensions(self.vocab.sparkSession).where(F.col("value").isNotNull())
+            found = dims.select("position", "scale").toArrow()
+            scale = found.column("scale").to_numpy()
+            at = found.column("position").to_numpy() - len(self.numeric)
+            out[at] = np.divide(1.0, scale, out=np.zeros(scale.size), where=scale > 0)
+        return out
+
+    def _numerics(self) -> Column:
+        return F.array(*[divisor_expr(F.col(c), s) for c, s in zip(self.numeric, self.numeric_scales)])
+
+    def compact(self, df: DataFrame) -> DataFrame:
+        """Add ``features``, the scaled numerics, and ``hot``, the one-hot positions that aren't
+        zero (counted behind the numerics, -1 for none).  Rows stay short whatever the vocabulary."""
+        hot = [F.when(F.col(f"{c}_idx") < self.sizes[c] - 1, F.col(f"{c}_idx") + at).otherwise(-1)
+               for c, at in self._offsets().items()]
+        out = with_indexes(df, self.vocab, self.categorical)
+        return out.withColumn("features", self._numerics()).withColumn(
+            "hot", F.array(*hot).cast("array<int>")).drop(*[f"{c}_idx" for c in self.categorical])
 
     def transform(self, df: DataFrame, out: str = "features") -> DataFrame:
-        """Index the categorical columns and add the scaled vector."""
-        return self.vector(with_indexes(df, self.vocab, self.categorical), out)
+        """Add the scaled vector with every dimension written out."""
+        indexed = with_indexes(df, self.vocab, self.categorical, ["n"])
+        parts = [self._numerics()]
+        for c in self.categorical:
+            scale = self._scale(F.col(f"{c}_n"))
+            value = F.when(scale > 0, F.lit(1.0) / scale).otherwise(F.lit(0.0))
+            parts.append(one_hot_block(F.col(f"{c}_idx"), value, max(self.sizes[c] - 1, 0)))
+        return indexed.withColumn(out, F.concat(*parts)).drop(
+            *[f"{c}_{e}" for c in self.categorical for e in ("idx", "n")])
 
 
 def fit_feature_space(kept: DataFrame, numeric: list[str] = NUMERIC,
                       categorical: list[str] = CATEGORICAL) -> FeatureSpace:
     """Fit the layout on rows already free of missing values.
 
-    Numeric divisors are sample standard deviations; a one-hot dimension for a value
-    seen ``n_v`` times among ``n`` rows has deviation ``sqrt(n_v (n - n_v) / (n (n - 1)))``,
-    taken from the vocabulary counts so no extra pass is needed.
+    Numeric divisors are sample standard deviations.  Those of one-hot dimensions follow
+    from the vocabulary's counts, so they need no pass of their own.
     """
     stats = kept.agg(F.count(F.lit(1)).alias("_n"), *[
         F.stddev_samp(F.col(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(numeric)]
     ).collect()[0]
-    n = int(stats["_n"])
     scales = [clean_scale(stats[f"_s{i}"]) for i in range(len(numeric))]
-    vocab = fit_vocabulary(kept, categorical) if categorical else {}
-    onehot: dict[str, list[float]] = {}
-    for c in categorical:
-        dims = []
-        for v, nv in vocab[c][:-1]:
-            var = (nv * (n - nv) / n) / (n - 1) if n > 1 else float("nan")
-            dims.append(clean_scale(math.sqrt(var) if var == var else None))
-        onehot[c] = dims
-    return FeatureSpace(numeric, scales, list(categorical), vocab, onehot, n)
+    vocab = fit_vocabulary(kept, categorical) if categorical else None
+    sizes = vocabulary_sizes(vocab, categorical) if categorical else {}
+    return FeatureSpace(numeric, scales, list(categorical), vocab, sizes, int(stats["_n"]))
 
 
 def assemble_features(conns: DataFrame, numeric: list[str] = NUMERIC) -> DataFrame:
@@ -189,24 +222,18 @@ def scale_features(conns: DataFrame, numeric: list[str] = NUMERIC
 
 
 def string_index(kept: DataFrame, columns: list[str] = CATEGORICAL,
-                 vocab: dict[str, list[tuple[str, int]]] | None = None) -> DataFrame:
+                 vocab: DataFrame | None = None) -> DataFrame:
     """Add ``<col>_idx`` to each row: the value's rank by frequency (descending, ties by value)."""
-    vocab = vocab or fit_vocabulary(kept, columns)
-    return with_indexes(kept, vocab, columns)
-
-
-def one_hot(idx: Column, m: int, drop_last: bool = True) -> Column:
-    """Unscaled one-hot block of an index over ``m`` categories (length m-1 when dropping the last)."""
-    width = m - 1 if drop_last else m
-    return one_hot_block(idx, [1.0] * max(width, 0))
+    return with_indexes(kept, vocab or fit_vocabulary(kept, columns), columns)
 
 
 def encode_categoricals(kept: DataFrame, columns: list[str] = CATEGORICAL,
-                        vocab: dict[str, list[tuple[str, int]]] | None = None,
-                        drop_last: bool = True) -> DataFrame:
-    """Index each categorical column and add its one-hot block ``<col>_vec``."""
+                        vocab: DataFrame | None = None, drop_last: bool = True) -> DataFrame:
+    """Index each categorical column and add its one-hot block ``<col>_vec`` (one dimension
+    shorter than the vocabulary when dropping the last)."""
     vocab = vocab or fit_vocabulary(kept, columns)
     out = with_indexes(kept, vocab, columns)
-    for c in columns:
-        out = out.withColumn(f"{c}_vec", one_hot(F.col(f"{c}_idx"), len(vocab[c]), drop_last))
+    for c, m in vocabulary_sizes(vocab, columns).items():
+        width = max(m - 1 if drop_last else m, 0)
+        out = out.withColumn(f"{c}_vec", one_hot_block(F.col(f"{c}_idx"), F.lit(1.0), width))
     return out

@@ -1,16 +1,20 @@
 """K-means from a fixed start (Lloyd's rounds as Spark jobs) and nearest-centroid assignment.
 
 The reproducible fit starts centroid ``c`` at the vector with the ``(c+1)``-th lowest
-id, so anyone can recompute it.  Each round is one pass over the cached vectors:
-tasks find every vector's exact nearest centroid with numpy (Arrow batches, no
-per-row Python) and emit per-cluster counts, costs and vector sums; Spark adds
-those partial sums per cluster, and only one row per cluster reaches the driver,
-which moves the centroids.  Several fits (a sweep over k) share each pass.
+id, so anyone can recompute it.  Each round is one pass over the stored vectors: tasks
+find every vector's exact nearest centroid with numpy (Arrow batches, no per-row
+Python) and emit per-cluster counts and vector sums.  Spark adds those, only one row per
+cluster and dimension reaches the driver, and the driver moves the centroids.  Several
+fits (a sweep over k) share each pass.
+
+Vectors are an array column ``features``.  With categories, ``features`` holds only the
+leading values, ``hot`` the positions of the one-hot dimensions that aren't zero, and
+the argument ``tail`` the value at each such position.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netsift.functions.nearest import Centroids, cluster_sums, nearest
-
-# Largest model (clusters x dimensions) held on the driver and shipped to tasks.
-MAX_MODEL_VALUES = 50_000_000
+from netsift.functions.nearest import Block, Centroids, add_cluster_sums, nearest, nearest_positions
+from netsift.session import checkpoint_root
 
 
 @dataclass
@@ -32,228 +34,170 @@ class KMeansFit:
     k: int
     centroids: np.ndarray
     rounds: int = 0
-    moved: float = float("inf")
-    history: list[float] = field(default_factory=list)
 
 
-def _block(batch: pa.RecordBatch, name: str, d: int) -> np.ndarray:
-    arr = batch.column(batch.schema.get_field_index(name))
-    if len(arr) == 0:
-        return np.zeros((0, d), dtype=np.float64)
-    flat = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    return flat.reshape(len(arr), d)
+def _lists(batch: pa.RecordBatch, name: str, dtype) -> np.ndarray:
+    column = batch.column(batch.schema.get_field_index(name))
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(dtype, copy=False)
+    return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 0), dtype)
 
 
-def vector_width(vectors: DataFrame, features_col: str = "features") -> int:
-    """Length of the vectors in ``features_col`` (taken from one row)."""
-    row = vectors.select(F.size(features_col).alias("d")).limit(1).collect()
-    if not row:
-        raise ValueError("no vectors to cluster")
-    return int(row[0]["d"])
+def _block(batch: pa.RecordBatch, tail: np.ndarray | None) -> Block:
+    return Block(_lists(batch, "features", np.float64),
+                 None if tail is None else _lists(batch, "hot", np.int64))
+
+
+def _vector_columns(tail: np.ndarray | None) -> list[str]:
+    return ["features"] if tail is None else ["features", "hot"]
 
 
 def start_centroids(vectors: DataFrame, k: int, id_col: str = "conn_id",
-                    features_col: str = "features") -> np.ndarray:
+                    tail: np.ndarray | None = None) -> np.ndarray:
     """The vectors of the ``k`` lowest ids, in id order (fewer if there are fewer vectors)."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    rows = vectors.select(id_col, features_col).orderBy(id_col).limit(k).collect()
+    rows = vectors.select(id_col, *_vector_columns(tail)).orderBy(id_col).limit(k).collect()
     if not rows:
         raise ValueError("no vectors to cluster")
-    return np.array([r[features_col] for r in rows], dtype=np.float64)
-
+    block = Block(np.array([r["features"] for r in rows], dtype=np.float64),
+                  None if tail is None else np.array([r["hot"] for r in rows], dtype=np.int64))
+    return block.full(np.arange(len(rows)), np.zeros(0) if tail is None else tail)
 
-_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("fit", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
-    T.StructField("n", T.LongType()), T.StructField("cost", T.DoubleType()),
-    T.StructField("sums", T.ArrayType(T.DoubleType()))])
 
+def _round_sums(vectors: DataFrame, fits: dict[int, np.ndarray], tail: np.ndarray | None) -> DataFrame:
+    """Per (fit, cluster, dim) the weighted sum of that coordinate; dim -1 holds the row count.
 
-def _round_partials(vectors: DataFrame, fits: dict[int, np.ndarray], d: int,
-                    features_col: str, weight_col: str | None = None) -> DataFrame:
-    """Per (fit, cluster, dim): (weighted) count, cost and the sum of that coordinate.
-
-    Each task emits one row per cluster with its vector sum packed in an array; the
-    arrays are exploded to one row per coordinate and added by an ordinary grouped
-    sum, so the reduction runs in the JVM and at most clusters x dims rows per task
-    cross the shuffle, however many vectors the task held.
+    Each task emits only sums that aren't zero, and Spark adds them by an ordinary grouped
+    sum, so what crosses the shuffle depends on the model, not on the number of vectors.
     """
-    models = {f: Centroids(c) for f, c in fits.items()}
-    cols = [features_col] + ([weight_col] if weight_col else [])
+    models = {f: Centroids(c, tail) for f, c in fits.items()}
 
     def run(batches):
-        acc = {f: (np.zeros(m.k, np.int64), np.zeros(m.k), np.zeros((m.k, d)))
-               for f, m in models.items()}
+        sums = {f: np.zeros((m.k, m.distinct.shape[1])) for f, m in models.items()}
+        counts = {f: np.zeros(m.k) for f, m in models.items()}
         for b in batches:
-            x = _block(b, features_col, d)
-            if x.shape[0] == 0:
+            if b.num_rows == 0:
                 continue
-            w = (b.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
-                 if weight_col else None)
+            block = _block(b, tail)
+            weight = b.column(b.schema.get_field_index("weight")).to_numpy().astype(np.float64)
             for f, m in models.items():
-                idx, dist = nearest(x, m)
-                n, cost, sums = cluster_sums(idx, x, dist, m.k, w)
-                a = acc[f]
-                a[0][:] += n
-                a[1][:] += cost
-                a[2][:] += sums
-        for f, (n, cost, sums) in acc.items():
-            live = np.flatnonzero(n > 0)
-            offsets = pa.array(np.arange(0, (live.size + 1) * d, d, dtype=np.int32))
-            packed = pa.ListArray.from_arrays(offsets, pa.array(sums[live].ravel(), pa.float64()))
+                idx = m.keep[nearest_positions(block, m)]
+                add_cluster_sums(sums[f], counts[f], idx, block, m.tail, weight)
+        for f in models:
+            table = np.column_stack([counts[f], sums[f]])
+            cluster, dim = np.nonzero(table)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(live.size, f, np.int32)), pa.array(live.astype(np.int32)),
-                 pa.array(n[live], pa.int64()), pa.array(cost[live], pa.float64()), packed],
-                names=_PARTIAL_SCHEMA.names)
-
-    parts = vectors.select(*cols).mapInArrow(run, _PARTIAL_SCHEMA)
-    long = parts.select("fit", "cluster", "n", "cost", F.posexplode("sums").alias("dim", "value"))
-    return long.groupBy("fit", "cluster", "dim").agg(
-        F.sum("n").alias("n"), F.sum("cost").alias("cost"), F.sum("value").alias("value"))
+                [pa.array(np.full(cluster.size, f, np.int32)), pa.array(cluster.astype(np.int32)),
+                 pa.array((dim - 1).astype(np.int32)), pa.array(table[cluster, dim])],
+                names=["fit", "cluster", "dim", "value"])
 
+    parts = vectors.mapInArrow(run, "fit int, cluster int, dim int, value double")
+    return parts.groupBy("fit", "cluster", "dim").agg(F.sum("value").alias("value"))
 
-def weighted_vectors(vectors: DataFrame, features_col: str = "features",
-                     keep: list[str] | None = None) -> DataFrame:
-    """Identical vectors (with identical ``keep`` values) collapsed to one row with a ``weight``.
-
-    Floods repeat one vector many times; each round then measures it once.  The
-    collapse is a grouped count, combined inside each task before its shuffle.
-    """
-    keep = keep or []
-    return vectors.groupBy(features_col, *keep).agg(F.count(F.lit(1)).alias("weight"))
 
-
-def fit_fixed_start(vectors: DataFrame, ks: list[int], id_col: str = "conn_id",
-                    features_col: str = "features", max_rounds: int = 40,
-                    tol: float = 1e-5, collapse: bool = True,
-                    reliable: bool = True) -> list[KMeansFit]:
+def fit_fixed_start(vectors: DataFrame, ks: list[int], id_col: str = "conn_id", max_rounds: int = 40,
+                    tol: float = 1e-5, tail: np.ndarray | None = None) -> list[KMeansFit]:
     """Fit one k-means per entry of ``ks`` from the lowest-id start, sharing every pass.
 
     A round assigns each vector to its nearest centroid (squared Euclidean, lowest
     cluster on ties) and moves each centroid to the mean of its vectors; a centroid
     with no vectors stays.  A fit stops after a round in which no centroid moved more
-    than ``tol`` (Euclidean), or after ``max_rounds`` rounds.  With ``collapse``,
-    identical vectors are counted once with a weight, which changes nothing but speed.
-    With ``reliable``, the vectors the rounds read are first written to the session's
-    checkpoint directory, so a lost executor re-reads them instead of recomputing the
-    de-duplication and grouping behind them.
+    than ``tol`` (Euclidean), or after ``max_rounds`` rounds.
+
+    Floods repeat one vector many times, so identical vectors are measured once with a
+    weight.  They are written to the session's checkpoint directory first: a lost
+    executor's share is read again, not computed again.
     """
-    d = vector_width(vectors, features_col)
-    start = start_centroids(vectors, max(ks), id_col, features_col)
-    if start.shape[0] * d * len(ks) > MAX_MODEL_VALUES:
-        raise ValueError("model too large to hold on the driver")
+    start = start_centroids(vectors, max(ks), id_col, tail)
     fits = [KMeansFit(k=k, centroids=start[:k].copy()) for k in ks]
-    weight_col = "weight" if collapse else None
-    rounds_input = weighted_vectors(vectors, features_col) if collapse else vectors.select(features_col)
-    if reliable:
-        from netsift.session import checkpoint_root
-
-        checkpoint_root(vectors.sparkSession)
-        rounds_input = rounds_input.checkpoint(eager=True)
-    rounds_input = rounds_input.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(vectors.sparkSession)
+    distinct = vectors.groupBy(*_vector_columns(tail)).agg(F.count(F.lit(1)).alias("weight"))
+    distinct = distinct.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         active = set(range(len(fits)))
         for _ in range(max_rounds):
             if not active:
                 break
-            table = _round_partials(rounds_input, {i: fits[i].centroids for i in active}, d,
-                                    features_col, weight_col).toArrow()
-            new = {i: fits[i].centroids.copy() for i in active}
-            fit_ids = table.column("fit").to_numpy()
-            clusters = table.column("cluster").to_numpy()
-            dims = table.column("dim").to_numpy()
-            counts = table.column("n").to_numpy()
-            values = table.column("value").to_numpy()
-            for i in active:
-                sel = (fit_ids == i) & (counts > 0)
-                c, j = clusters[sel], dims[sel]
-                means = new[i]
-                means[c, j] = values[sel] / counts[sel]
+            found = _round_sums(distinct, {i: fits[i].centroids for i in active}, tail).toArrow()
+            fit_ids, clusters, dims, values = (found.column(c).to_numpy()
+                                               for c in ["fit", "cluster", "dim", "value"])
             for i in list(active):
                 fit = fits[i]
-                moved = float(np.sqrt(((new[i] - fit.centroids) ** 2).sum(axis=1)).max())
-                fit.centroids = new[i]
+                mine = fit_ids == i
+                table = np.zeros((fit.centroids.shape[0], start.shape[1] + 1))
+                table[clusters[mine], dims[mine] + 1] = values[mine]
+                filled = table[:, 0] > 0
+                new = fit.centroids.copy()
+                new[filled] = table[filled, 1:] / table[filled, :1]
+                moved = float(np.sqrt(((new - fit.centroids) ** 2).sum(axis=1)).max())
+                fit.centroids = new
                 fit.rounds += 1
-                fit.moved = moved
-                fit.history.append(moved)
                 if moved <= tol:
                     active.discard(i)
     finally:
-        rounds_input.unpersist()
+        distinct.unpersist()
     return fits
 
 
-def assign(df: DataFrame, centroids: np.ndarray, features_col: str = "features",
-           cluster_col: str = "cluster", score_col: str = "score") -> DataFrame:
-    """Append each row's nearest centroid (lowest on ties) and its squared distance.
-
-    All input columns pass through unchanged; rows are processed in Arrow batches.
-    """
-    c = np.asarray(centroids, dtype=np.float64)
-    if c.size > MAX_MODEL_VALUES:
-        raise ValueError("model too large to ship to tasks")
-    d = c.shape[1]
-    prep = Centroids(c)
-    schema = T.StructType(list(df.schema.fields) + [
-        T.StructField(cluster_col, T.IntegerType()), T.StructField(score_col, T.DoubleType())])
+def assign(df: DataFrame, centroids: np.ndarray, tail: np.ndarray | None = None) -> DataFrame:
+    """Replace the vector columns by ``cluster``, the nearest centroid (lowest on ties), and
+    ``score``, its squared distance.  Other columns pass through; rows travel in Arrow batches."""
+    prep = Centroids(np.asarray(centroids, dtype=np.float64), tail)
+    kept = [f for f in df.schema.fields if f.name not in _vector_columns(tail)]
+    schema = T.StructType(kept + [T.StructField("cluster", T.IntegerType()),
+                                  T.StructField("score", T.DoubleType())])
 
     def run(batches):
         for b in batches:
-            x = _block(b, features_col, d)
-            idx, dist = nearest(x, prep)
+            if b.num_rows == 0:
+                continue
+            idx, dist = nearest(_block(b, tail), prep)
             yield pa.RecordBatch.from_arrays(
-                list(b.columns) + [pa.array(idx, pa.int32()), pa.array(dist, pa.float64())],
-                names=list(b.schema.names) + [cluster_col, score_col])
+                [b.column(b.schema.get_field_index(f.name)) for f in kept]
+                + [pa.array(idx, pa.int32()), pa.array(dist, pa.float64())], names=schema.names)
 
     return df.mapInArrow(run, schema)
 
 
-def assign_many(df: DataFrame, fits: list[KMeansFit], features_col: str = "features",
-                keep: list[str] | None = None) -> DataFrame:
-    """Nearest centroid under several fits in one pass: rows (fit, cluster, score, *keep)."""
-    keep = keep or []
-    d = fits[0].centroids.shape[1]
-    models = [Centroids(f.centroids) for f in fits]
-    src = df.select(features_col, *keep)
-    keep_fields = [src.schema[k] for k in keep]
-    schema = T.StructType([T.StructField("fit", T.IntegerType()),
-                           T.StructField("cluster", T.IntegerType()),
-                           T.StructField("score", T.DoubleType())] + keep_fields)
+def label_costs(vectors: DataFrame, fits: list[KMeansFit], tail: np.ndarray | None = None) -> DataFrame:
+    """Rows ``n`` and their cost per (fit, cluster, label_key), for several fits in one pass.
+
+    Rows are added up inside the tasks, so no scored row leaves them.
+    """
+    models = [Centroids(f.centroids, tail) for f in fits]
 
     def run(batches):
         for b in batches:
-            x = _block(b, features_col, d)
-            extra = [b.column(b.schema.get_field_index(k)) for k in keep]
+            if b.num_rows == 0:
+                continue
+            block = _block(b, tail)
+            labels = b.column(b.schema.get_field_index("label_key"))
             for i, m in enumerate(models):
-                idx, dist = nearest(x, m)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(idx), i, np.int32)), pa.array(idx, pa.int32()),
-                     pa.array(dist, pa.float64())] + extra,
-                    names=["fit", "cluster", "score"] + keep)
+                idx, dist = nearest(block, m)
+                per = pa.table({"cluster": pa.array(idx, pa.int32()), "label_key": labels,
+                                "cost": dist}).group_by(["cluster", "label_key"]).aggregate(
+                    [("cost", "count"), ("cost", "sum")])
+                out = pa.table({"fit": pa.array(np.full(per.num_rows, i, np.int32)),
+                                "cluster": per["cluster"], "label_key": per["label_key"],
+                                "n": per["cost_count"], "cost": per["cost_sum"]})
+                yield from out.combine_chunks().to_batches()
 
-    return src.mapInArrow(run, schema)
+    parts = vectors.select(*_vector_columns(tail), "label_key").mapInArrow(
+        run, "fit int, cluster int, label_key string, n bigint, cost double")
+    return parts.groupBy("fit", "cluster", "label_key").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"))
 
 
-def fit_summary(vectors: DataFrame, fit: KMeansFit, features_col: str = "features",
-                weight_col: str | None = None) -> DataFrame:
+def fit_summary(vectors: DataFrame, fit: KMeansFit, tail: np.ndarray | None = None) -> DataFrame:
     """One row per cluster of a fit: cluster, size, centroid, cost and rounds.
 
     Size and cost come from assigning every vector to the final centroids; clusters
     left empty by that assignment report size 0 and cost 0.
     """
-    spark = vectors.sparkSession
-    cols = [features_col] + ([weight_col] if weight_col else [])
-    scored = assign(vectors.select(*cols), fit.centroids, features_col)
-    w = F.col(weight_col) if weight_col else F.lit(1)
-    per = scored.groupBy("cluster").agg(F.sum(w).alias("size"), F.sum(F.col("score") * w).alias("cost"))
-    cents = spark.createDataFrame(
+    scored = assign(vectors.select(*_vector_columns(tail)), fit.centroids, tail)
+    per = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.sum("score").alias("cost"))
+    cents = vectors.sparkSession.createDataFrame(
         [(i, [float(v) for v in row]) for i, row in enumerate(fit.centroids)],
         "cluster int, centroid array<double>")
-    out = cents.join(per, "cluster", "left")
-    return out.select(
-        F.col("cluster").cast("int"),
-        F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("size"),
-        "centroid",
-        F.coalesce(F.col("cost"), F.lit(0.0)).alias("cost"),
-        F.lit(fit.rounds).cast("int").alias("rounds"),
-    )
+    return cents.join(per, "cluster", "left").select(
+        "cluster", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"), "centroid",
+        F.coalesce("cost", F.lit(0.0)).alias("cost"), F.lit(fit.rounds).cast("int").alias("rounds"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netsift.functions.frames import attach_scalars, hour_of, rank_top
+from netsift.functions.frames import attach_scalars, hour_of, number_rows, rank_top
 from netsift.functions.labels import label_key
 from netsift.schema import CATEGORICAL, CONN_COLUMNS, FEATURES, NUMERIC
 from netsift.sources.tables import connections
@@ -84,11 +84,8 @@ def category_vocabulary(conn_log: DataFrame, columns: list[str] = CATEGORICAL) -
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns
     ])).alias("p")).select("p.column", "p.value")
     counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column", F.col("value").isNull()).orderBy(F.desc("n"), F.asc("value"))
-    return counts.select(
-        "column", "value", "n",
-        F.when(F.col("value").isNotNull(), F.row_number().over(w) - 1).cast("int").alias("idx"),
-    )
+    ranked = number_rows(counts, ["column"], [F.col("value").isNull(), F.desc("n"), F.asc("value")], "idx")
+    return ranked.withColumn("idx", F.when(F.col("value").isNotNull(), F.col("idx")))
 
 
 def _numeric_stats(conn_log: DataFrame, features: list[str]) -> DataFrame:
@@ -188,36 +185,13 @@ def numeric_projection(conn_log: DataFrame) -> DataFrame:
     return connections(conn_log, ["conn_id"] + NUMERIC + ["label"])
 
 
-# Most id rows the preview reads to the driver before switching to a full de-duplication.
-PREVIEW_MAX_ROWS = 100_000
-
-
-def lowest_ids(conn_log: DataFrame, n: int) -> list[int]:
-    """The ``n`` lowest distinct ``conn_id`` values.
-
-    Reads the ``m`` lowest ids (copies included) with a per-task top-``m`` and grows
-    ``m`` until they hold ``n`` distinct ids, which then are exactly the lowest ``n``.
-    If copies are so many that ``m`` would pass :data:`PREVIEW_MAX_ROWS`, the ids are
-    de-duplicated by a shuffle first instead.
-    """
-    ids = conn_log.select("conn_id").where(F.col("conn_id").isNotNull())
-    m = 2 * n
-    while m <= PREVIEW_MAX_ROWS:
-        rows = [r[0] for r in ids.orderBy("conn_id").limit(m).collect()]
-        distinct = sorted(set(rows))
-        if len(distinct) >= n or len(rows) < m:
-            return distinct[:n]
-        m *= 4
-    return [r[0] for r in ids.distinct().orderBy("conn_id").limit(n).collect()]
-
-
 def connection_preview(conn_log: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` connections with the lowest ``conn_id``, all columns, ranked 1 to ``n``.
 
-    Only the lowest ids are found first (no shuffle of the whole id column); the full
-    rows of those few ids are then fetched with a filter the Parquet scan can use.
+    Only the id column is searched for the lowest ids; the full rows of those few are
+    then fetched with a filter that the Parquet scan can use.
     """
-    first = lowest_ids(conn_log, n)
+    first = [r[0] for r in conn_log.select("conn_id").distinct().orderBy("conn_id").limit(n).collect()]
     rows = conn_log.where(F.col("conn_id").isin(first)).dropDuplicates(["conn_id"])
     ranked = rows.withColumn("rank", F.row_number().over(Window.orderBy("conn_id")).cast("int"))
     return ranked.select("rank", *CONN_COLUMNS)

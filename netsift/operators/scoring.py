@@ -1,10 +1,8 @@
 """Scoring connections against saved centroid models.
 
 A saved model names conn_log columns (``features``), a divisor per feature
-(``scales``), centroids in scaled space and a flag threshold.  Models are small and
-are read to the driver once (their size is checked); scoring is then a projection
-whose per-cluster distances are unrolled arithmetic over literal centroid values, so
-it stays inside Spark's generated code with no join and no Python.
+(``scales``), centroids in scaled space and a flag threshold.  Rows travel to a numpy
+kernel in Arrow batches, whatever the model's size; several models share one pass.
 """
 
 from __future__ import annotations
@@ -12,16 +10,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from netsift.operators.features import no_missing
-
-# Limits on what is read to the driver from the model tables.
-MAX_MODELS = 10_000
-MAX_CENTROID_VALUES = 10_000_000
-# Above this many clusters x dimensions, scoring switches from unrolled expressions to numpy batches.
-MAX_UNROLLED_TERMS = 4096
+from netsift.functions.frames import attach_scalars
+from netsift.functions.nearest import Block, Centroids, exact_distances, nearest
 
 
 @dataclass
@@ -46,31 +41,19 @@ def active_model_row(detector_models: DataFrame) -> DataFrame:
 
 def load_models(detector_models: DataFrame, detector_centroids: DataFrame,
                 active_only: bool = False) -> list[SavedModel]:
-    """Read saved models and their centroids to the driver (bounded, checked sizes)."""
-    models_df = active_model_row(detector_models) if active_only else detector_models
-    n_models = models_df.count()
-    if n_models > MAX_MODELS:
-        raise ValueError(f"{n_models} saved models exceed the limit of {MAX_MODELS}")
-    rows = models_df.select("model_id", "name", "features", "scales", "threshold", "status").collect()
-    ids = [r["model_id"] for r in rows]
-    cents = (detector_centroids.where(F.col("model_id").isin(ids))
-             .select("model_id", "cluster", "centroid").dropDuplicates(["model_id", "cluster"]))
-    total = cents.agg(F.coalesce(F.sum(F.size("centroid")), F.lit(0)).alias("v")).collect()[0]["v"]
-    if total > MAX_CENTROID_VALUES:
-        raise ValueError("saved centroids are too large to read to the driver")
-    by_model: dict[int, list] = {i: [] for i in ids}
-    for r in cents.collect():
-        by_model[r["model_id"]].append((r["cluster"], r["centroid"]))
-    out = []
-    for r in rows:
-        cs = sorted(by_model[r["model_id"]], key=lambda t: t[0])
-        out.append(SavedModel(
-            model_id=r["model_id"], name=r["name"], features=list(r["features"]),
-            scales=[float(s) if s is not None else 0.0 for s in r["scales"]],
-            threshold=r["threshold"], status=r["status"],
-            clusters=[c for c, _ in cs],
-            centroids=np.array([list(v) for _, v in cs], dtype=np.float64)))
-    return out
+    """Saved models with their centroids, read in one job."""
+    models = active_model_row(detector_models) if active_only else detector_models
+    cents = detector_centroids.groupBy("model_id").agg(
+        F.sort_array(F.collect_set(F.struct("cluster", "centroid"))).alias("cents"))
+    rows = models.join(cents, "model_id", "left").select(
+        "model_id", "name", "features", "scales", "threshold", "status", "cents").collect()
+    return [SavedModel(
+        model_id=r["model_id"], name=r["name"], features=list(r["features"]),
+        scales=[float(s) if s is not None else 0.0 for s in r["scales"]],
+        threshold=r["threshold"], status=r["status"],
+        clusters=[c["cluster"] for c in r["cents"] or []],
+        centroids=np.array([c["centroid"] for c in r["cents"] or []], dtype=np.float64))
+        for r in rows]
 
 
 def active_model(detector_models: DataFrame, detector_centroids: DataFrame) -> SavedModel:
@@ -81,131 +64,71 @@ def active_model(detector_models: DataFrame, detector_centroids: DataFrame) -> S
     return models[0]
 
 
-def _x(column: str, scale: float) -> Column:
-    x = F.col(column).cast("double")
-    return x / F.lit(float(scale)) if scale != 0 else F.lit(0.0)
-
-
-def distance_exprs(model: SavedModel) -> list[Column]:
-    """Squared Euclidean distance to each centroid, summed over dimensions in order."""
-    xs = [_x(f, s) for f, s in zip(model.features, model.scales)]
-    out = []
-    for row in model.centroids:
-        terms = None
-        for x, c in zip(xs, row):
-            diff = x - F.lit(float(c))
-            t = diff * diff
-            terms = t if terms is None else terms + t
-        out.append(terms if terms is not None else F.lit(0.0))
-    return out
+def _scaled(batch: pa.RecordBatch, model: SavedModel) -> tuple[np.ndarray, Block]:
+    """Which rows have every feature, and the scaled vectors of those rows."""
+    raw = np.column_stack([batch.column(batch.schema.get_field_index(f))
+                           .to_numpy(zero_copy_only=False).astype(np.float64) for f in model.features])
+    whole = ~np.isnan(raw).any(axis=1)
+    scales = np.array(model.scales, dtype=np.float64)
+    x = np.zeros((int(whole.sum()), scales.size))
+    return whole, Block(np.divide(raw[whole], scales, out=x, where=scales != 0))
 
 
-def nearest_expr(model: SavedModel) -> Column:
-    """Struct (score, cluster) of the nearest centroid, lowest cluster on ties; null if unscorable."""
-    cands = [F.struct(d.alias("score"), F.lit(int(c)).alias("cluster"))
-             for d, c in zip(distance_exprs(model), model.clusters)]
-    return cands[0] if len(cands) == 1 else F.least(*cands)
+def _map_models(df: DataFrame, models: list[SavedModel], keep: list[str], found: str, measure) -> DataFrame:
+    """Run ``measure(model, prepared centroids, vectors)`` on every batch and model.
 
+    It yields the ``found`` columns of the batch's rows, once or several times.  Rows with a
+    null or NaN feature are left out.
+    """
+    features = dict.fromkeys(f for m in models for f in m.features)
+    src = df.select(*keep, *[f for f in features if f not in keep])
+    schema = T.StructType([src.schema[k] for k in keep] + T.StructType.fromDDL(found).fields)
+    prepared = [(m, Centroids(m.centroids)) for m in models if m.clusters]
 
-def nearest_hof(model: SavedModel) -> Column:
-    """The same (score, cluster) struct as :func:`nearest_expr`, written with array functions.
+    def run(batches):
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            for model, cents in prepared:
+                whole, block = _scaled(b, model)
+                mask = pa.array(whole)
+                kept = [b.column(b.schema.get_field_index(k)).filter(mask) for k in keep]
+                for columns in measure(model, cents, block):
+                    yield pa.RecordBatch.from_arrays(kept + columns, names=schema.names)
 
-    Its size does not grow with clusters x dimensions, so many models can share one
-    projection without exceeding the limits of generated code.
-    """
-    x = F.array(*[_x(f, s) for f, s in zip(model.features, model.scales)])
-    cents = F.lit([[float(v) for v in row] for row in model.centroids])
-    ids = F.lit([int(c) for c in model.clusters])
-    dists = F.transform(cents, lambda c: F.aggregate(
-        F.zip_with(x, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, t: acc + t))
-    pairs = F.transform(dists, lambda d, i: F.struct(d.alias("score"),
-                                                     F.element_at(ids, i + 1).alias("cluster")))
-    return F.array_min(pairs)
-
-
-def score(df: DataFrame, model: SavedModel, keep_unscored: bool = False) -> DataFrame:
-    """Add ``cluster`` and ``score`` under ``model``; rows with a null or NaN feature are dropped
-    (or kept with null cluster and score when ``keep_unscored``)."""
-    valid = no_missing(df, model.features)
-    if len(model.clusters) * len(model.features) > MAX_UNROLLED_TERMS:
-        from netsift.operators.kmeans import assign
-
-        vec = F.array(*[_x(f, s) for f, s in zip(model.features, model.scales)])
-        ok = df.where(valid).withColumn("_x", vec)
-        ids = np.array(model.clusters, dtype=np.int32)
-        out = assign(ok, model.centroids, "_x", "_pos", "score").drop("_x")
-        mapping = F.element_at(F.array(*[F.lit(int(c)) for c in ids]), F.col("_pos") + 1)
-        out = out.withColumn("cluster", mapping).drop("_pos")
-        if keep_unscored:
-            rest = df.where(~valid).withColumn("score", F.lit(None).cast("double")).withColumn(
-                "cluster", F.lit(None).cast("int"))
-            out = out.unionByName(rest)
-        return out
-    best = nearest_expr(model)
-    out = df.withColumn("_best", F.when(valid, best))
-    if not keep_unscored:
-        out = out.where(F.col("_best").isNotNull())
-    return out.withColumn("cluster", F.col("_best.cluster")).withColumn(
-        "score", F.col("_best.score")).drop("_best")
+    return src.mapInArrow(run, schema)
 
 
 def score_many(df: DataFrame, models: list[SavedModel], keep: list[str]) -> DataFrame:
-    """Score under several models in one pass: rows (model_id, cluster, score, threshold, *keep).
+    """``keep`` columns with model_id, cluster, score and threshold, for each row and each model
+    under which it has no null or NaN feature.  The input is read once for all models."""
 
-    Each row yields one output row per model under which it is scorable (no null or
-    NaN feature).  Rows travel to the tasks' numpy kernel in Arrow batches; every model
-    is scored from the same batch, so the input is read and de-duplicated once.
-    """
-    import pyarrow as pa
-    from pyspark.sql import types as T
-
-    from netsift.functions.nearest import Centroids, nearest
-
-    feats: list[str] = []
-    for m in models:
-        feats += [f for f in m.features if f not in feats]
-    src_cols = list(keep) + [f for f in feats if f not in keep]
-    src = df.select(*src_cols)
-    keep_fields = [src.schema[k] for k in keep]
-    schema = T.StructType([T.StructField("model_id", T.LongType()), T.StructField("cluster", T.IntegerType()),
-                           T.StructField("score", T.DoubleType()), T.StructField("threshold", T.DoubleType())]
-                          + keep_fields)
-    preps = []
-    for m in models:
-        scales = np.array([float(s) for s in m.scales], dtype=np.float64)
-        inv = np.where(scales != 0, 1.0 / np.where(scales != 0, scales, 1.0), 0.0)
-        preps.append((m.model_id, [feats.index(f) for f in m.features], scales, inv,
-                      Centroids(m.centroids), np.array(m.clusters, dtype=np.int32), m.threshold))
+    def measure(model, cents, block):
+        pos, dist = nearest(block, cents)
+        yield [pa.array(np.full(pos.size, model.model_id, np.int64)),
+               pa.array(np.array(model.clusters, dtype=np.int32)[pos]), pa.array(dist),
+               pa.array([model.threshold] * pos.size, pa.float64())]
 
-    def run(batches):
-        for b in batches:
-            raw = np.column_stack([
-                b.column(b.schema.get_field_index(f)).to_numpy(zero_copy_only=False).astype(np.float64)
-                for f in feats]) if feats else np.zeros((b.num_rows, 0))
-            for model_id, cols, scales, inv, prep, clusters, thr in preps:
-                x = raw[:, cols]
-                ok = ~np.isnan(x).any(axis=1)
-                rows = np.flatnonzero(ok)
-                xs = np.where(scales != 0, x[rows] / np.where(scales != 0, scales, 1.0), 0.0)
-                idx, dist = nearest(xs, prep)
-                mask = pa.array(ok)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(rows.size, model_id, np.int64)), pa.array(clusters[idx], pa.int32()),
-                     pa.array(dist, pa.float64()),
-                     pa.array(np.full(rows.size, np.nan if thr is None else thr, np.float64))]
-                    + [b.column(b.schema.get_field_index(k)).filter(mask) for k in keep],
-                    names=schema.names)
+    return _map_models(df, models, keep, "model_id bigint, cluster int, score double, threshold double", measure)
 
-    return src.mapInArrow(run, schema)
+
+def score(df: DataFrame, model: SavedModel, keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns (all by default), ``cluster`` and ``score`` under one model; rows with a
+    null or NaN feature are dropped."""
+    return score_many(df, [model], keep or df.columns).drop("model_id", "threshold")
 
 
 def squared_distances(df: DataFrame, model: SavedModel, keep: list[str]) -> DataFrame:
     """One row per (row, cluster) with the squared distance to that centroid, for scorable rows."""
-    valid = no_missing(df, model.features)
-    pairs = F.array(*[F.struct(F.lit(int(c)).alias("cluster"), d.alias("distance"))
-                      for d, c in zip(distance_exprs(model), model.clusters)])
-    return (df.where(valid).select(*keep, F.explode(pairs).alias("_p"))
-            .select(*keep, "_p.cluster", "_p.distance"))
+
+    def measure(model, cents, block):
+        rows = np.arange(block.x.shape[0])
+        place = {tuple(c): i for i, c in enumerate(cents.distinct)}
+        for cluster, centroid in zip(model.clusters, model.centroids):
+            pos = np.full(rows.size, place[tuple(centroid)])
+            yield [pa.array(np.full(rows.size, cluster, np.int32)), pa.array(exact_distances(block, rows, cents, pos))]
+
+    return _map_models(df, [model], keep, "cluster int, distance double", measure)
 
 
 def nth_largest_score(scored: DataFrame, n: int = 100, score_col: str = "score") -> DataFrame:
@@ -213,3 +136,12 @@ def nth_largest_score(scored: DataFrame, n: int = 100, score_col: str = "score")
     fewer than ``n``; null if none).  A per-partition top-``n`` merge, not a sort."""
     return scored.select(score_col).orderBy(F.desc(score_col)).limit(n).agg(
         F.min(score_col).alias("threshold"))
+
+
+def rows_over_threshold(conn_log: DataFrame, scores: DataFrame, n: int = 100) -> DataFrame:
+    """Full rows of the connections scoring at or above the ``n``-th largest score (ties kept).
+
+    ``scores`` holds (conn_id, cluster, score) and is read twice, so it should be stored.
+    """
+    flagged = attach_scalars(scores, nth_largest_score(scores, n)).where(F.col("score") >= F.col("threshold"))
+    return conn_log.join(flagged, "conn_id").dropDuplicates(["conn_id"])

@@ -149,8 +149,7 @@ def mixed_features_job(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_feature_names_job(spark: SparkSession, folder: str) -> DataFrame:
     """Name and divisor of every dimension of the mixed vector."""
     _, space = fit_mixed_space(spark, folder)
-    rows = [(i, name, float(s)) for i, (name, _, _, s) in enumerate(space.dimensions())]
-    return spark.createDataFrame(rows, "position int, name string, scale double")
+    return space.dimensions(spark).select("position", "name", "scale")
 
 
 _ONEHOT_SD_SQL = """

@@ -1,10 +1,9 @@
 """Clustering jobs: reproducible fixed-start k-means, its reports and detector, and sweeps over k.
 
 Vectors are built once per job, cached for the duration of the fit and released
-afterwards.  Results that are model-sized (one row per cluster or per k) are
-returned as small DataFrames; results that grow with the data (per-connection
-rows) are returned as lazy plans over the source table, recomputing the features
-from the fitted, literal layout.
+afterwards.  Categories stay positions inside fits; no vector is written out in full.
+Results that are model-sized (one row per cluster or per k) are returned as small
+DataFrames; scores and reports are returned as plans over the source table.
 """
 
 from __future__ import annotations
@@ -16,16 +15,17 @@ from pyspark.sql import functions as F
 from netsift.functions.labels import label_key
 from netsift.operators import evaluation as E
 from netsift.operators import features as FE
-from netsift.operators.detector import Detector, save_detector
-from netsift.operators.kmeans import assign, assign_many, fit_fixed_start, fit_summary
-from netsift.operators.scoring import nth_largest_score
-from netsift.plans.features import kept_connections
+from netsift.operators.detector import Detector, load_detector, save_detector
+from netsift.operators.kmeans import KMeansFit, assign, fit_fixed_start, fit_summary, label_costs
+from netsift.operators.scoring import nth_largest_score, rows_over_threshold
+from netsift.plans.features import fit_mixed_space, kept_connections
 from netsift.schema import CATEGORICAL, CONN_COLUMNS, NUMERIC
 from netsift.session import fresh_folder
 from netsift.sources.tables import connections, read_table
 
 # Cluster counts compared by the sweeps: 60 to 270 in steps of 30.
 SWEEP_KS = list(range(60, 271, 30))
+SMALL_SWEEP_KS = list(range(2, 9))
 DETECTOR_K = 180
 MAX_ROUNDS = 40
 TOLERANCE = 1e-5
@@ -66,47 +66,55 @@ def kmeans_fixed_start_job(spark: SparkSession, folder: str, k: int = 8) -> Data
 
 
 def _mixed_vectors(spark: SparkSession, folder: str, extra: list[str] = ()):
-    """The fitted mixed layout and the vectors of the complete connections.
-
-    The de-duplicated rows are cached while the layout is fitted (two aggregations)
-    and released once the caller has cached the vectors.
-    """
-    from netsift.plans.features import _conns
-
-    kept = _cache(kept_connections(_conns(spark, folder, extra)))
-    space = FE.fit_feature_space(kept)
-    return space, space.transform(kept), kept
+    """The mixed layout and the cached vectors (features, hot) of the complete connections."""
+    kept, space = fit_mixed_space(spark, folder, extra)
+    return space, _cache(space.compact(kept).select("conn_id", "features", "hot", *extra))
 
 
 def fit_mixed_model_fixed_start_job(spark: SparkSession, folder: str, k: int = DETECTOR_K,
                                     out: str | None = None) -> DataFrame:
     """Mixed-feature k-means at k=180 from the lowest-id start, saved as one model; one row per cluster."""
-    space, vec, kept = _mixed_vectors(spark, folder)
-    vec = _cache(vec.select("conn_id", "features"))
+    space, vec = _mixed_vectors(spark, folder)
+    tail = space.tail()
     try:
-        fit = fit_fixed_start(vec, [k], max_rounds=MAX_ROUNDS, tol=TOLERANCE)[0]
-        kept.unpersist()
+        fit = fit_fixed_start(vec, [k], max_rounds=MAX_ROUNDS, tol=TOLERANCE, tail=tail)[0]
         save_detector(spark, Detector(space, fit.centroids, None, fit.rounds),
                       out or fresh_folder(spark, "mixed_model"))
-        return _small(spark, fit_summary(vec, fit))
+        return _small(spark, fit_summary(vec, fit, tail))
     finally:
         vec.unpersist()
-        kept.unpersist()
 
 
 def cluster_report_fixed_start_job(spark: SparkSession, folder: str, k: int = DETECTOR_K) -> DataFrame:
     """Connections per (cluster, label key) for the fixed-start k=180 mixed model, ranked in cluster."""
-    space, vec, kept = _mixed_vectors(spark, folder, ["label"])
-    vec = _cache(vec.select("conn_id", "features", label_key("label").alias("label_key")))
+    space, vec = _mixed_vectors(spark, folder, ["label"])
+    tail = space.tail()
     try:
-        fit = fit_fixed_start(vec, [k], max_rounds=MAX_ROUNDS, tol=TOLERANCE)[0]
-        kept.unpersist()
-        counts = E.cluster_label_counts(assign(vec, fit.centroids))
-        return _small(spark, counts.select("cluster", F.col("label_key").alias("label"),
-                                           F.col("n").cast("bigint"), "rank"))
+        fit = fit_fixed_start(vec, [k], max_rounds=MAX_ROUNDS, tol=TOLERANCE, tail=tail)[0]
     finally:
         vec.unpersist()
-        kept.unpersist()
+    keyed = vec.select("features", "hot", label_key("label").alias("label_key"))
+    return E.cluster_label_counts(assign(keyed, fit.centroids, tail)).select(
+        "cluster", F.col("label_key").alias("label"), F.col("n").cast("bigint"), "rank")
+
+
+def fit_detector_fixed_start(spark: SparkSession, folder: str, k: int = DETECTOR_K, n: int = 100,
+                             out: str | None = None) -> tuple[str, DataFrame]:
+    """Fit the fixed-start mixed model and save it as a detector whose threshold is the ``n``-th
+    largest score; return its folder and the stored scores (conn_id, cluster, score)."""
+    space, vec = _mixed_vectors(spark, folder)
+    tail = space.tail()
+    try:
+        fit = fit_fixed_start(vec, [k], max_rounds=MAX_ROUNDS, tol=TOLERANCE, tail=tail)[0]
+        path = fresh_folder(spark, "scores")
+        assign(vec, fit.centroids, tail).write.parquet(path)
+    finally:
+        vec.unpersist()
+    scores = spark.read.parquet(path)
+    threshold = nth_largest_score(scores, n).collect()[0]["threshold"]
+    saved = save_detector(spark, Detector(space, fit.centroids, threshold, fit.rounds),
+                          out or fresh_folder(spark, "detector"))
+    return saved, scores
 
 
 def detect_anomalies_fixed_start_job(spark: SparkSession, folder: str, k: int = DETECTOR_K,
@@ -116,79 +124,77 @@ def detect_anomalies_fixed_start_job(spark: SparkSession, folder: str, k: int =
 
     The fitted layout, centroids and threshold are saved as one detector.
     """
-    conns = connections(read_table(spark, folder, "conn_log"), CONN_COLUMNS)
-    kept = _cache(kept_connections(conns))
-    space = FE.fit_feature_space(kept)
-    vec = _cache(space.transform(kept.select("conn_id", *NUMERIC, *CATEGORICAL)).select(
-        "conn_id", "features"))
-    try:
-        fit = fit_fixed_start(vec, [k], max_rounds=MAX_ROUNDS, tol=TOLERANCE)[0]
-        thr = nth_largest_score(assign(vec, fit.centroids), n).collect()[0]["threshold"]
-    finally:
-        vec.unpersist()
-        kept.unpersist()
-    save_detector(spark, Detector(space, fit.centroids, thr, fit.rounds),
-                  out or fresh_folder(spark, "detector"))
-    scored = assign(space.transform(kept), fit.centroids)
-    return scored.where(F.col("score") >= F.lit(thr)).select(*CONN_COLUMNS, "cluster", "score")
-
-
-def _sweep_rows(vec: DataFrame, fits, ks: list[int], with_entropy: bool) -> DataFrame:
-    spark = vec.sparkSession
-    keep = ["label_key"] if with_entropy else []
-    scored = assign_many(vec, fits, keep=keep)
-    if with_entropy:
-        scored = _cache(scored)
+    _, scores = fit_detector_fixed_start(spark, folder, k, n, out)
+    return rows_over_threshold(read_table(spark, folder, "conn_log"), scores, n).select(
+        *CONN_COLUMNS, "cluster", "score")
+
+
+def score_with_exported_detector_job(spark: SparkSession, folder: str, detector: str | None = None,
+                                     k: int = DETECTOR_K) -> DataFrame:
+    """Score every complete connection with a saved detector, read from its folder.
+
+    Without a folder, a fixed-start detector is fitted and saved first.
+    """
+    if detector is None:
+        detector, _ = fit_detector_fixed_start(spark, folder, k)
+    det = load_detector(spark, detector)
+    conns = connections(read_table(spark, folder, "conn_log"), ["conn_id"] + NUMERIC + CATEGORICAL)
+    return det.score(conns, ["conn_id"]).withColumn("flagged", F.col("score") >= F.lit(det.threshold))
+
+
+def sweep_measures(vec: DataFrame, fits: list[KMeansFit], tail=None) -> list[dict]:
+    """Per fit: rows ``n``, ``total_cost``, ``mean_cost`` and ``weighted_entropy`` of its labels."""
+    counts = _cache(label_costs(vec, fits, tail))
     try:
-        cost = scored.groupBy("fit").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("total_cost"))
-        rows = {r["fit"]: r for r in cost.collect()}
-        ent = {}
-        if with_entropy:
-            ent = {r["fit"]: r for r in E.weighted_entropy(scored, ["fit"]).collect()}
+        cost = counts.groupBy("fit").agg(F.sum("n").alias("n"), F.sum("cost").alias("total_cost"))
+        per = E.cluster_entropy_of_counts(counts, ["fit"])
+        mixed = per.groupBy("fit").agg((F.sum("weighted") / F.sum("size")).alias("weighted_entropy"))
+        found = {r["fit"]: r.asDict() for r in cost.join(mixed, "fit", "left").collect()}
     finally:
-        if with_entropy:
-            scored.unpersist()
-    out = []
-    for i, (k, fit) in enumerate(zip(ks, fits)):
-        r = rows.get(i)
-        n = int(r["n"]) if r else 0
-        total = float(r["total_cost"]) if r else 0.0
-        row = [k, n, total, total / n if n else None]
-        if with_entropy:
-            e = ent.get(i)
-            row.append(float(e["weighted_entropy"]) if e and e["weighted_entropy"] is not None else 0.0)
-        row.append(fit.rounds)
-        out.append(tuple(row))
-    schema = "k int, n bigint, total_cost double, mean_cost double, " + (
-        "weighted_entropy double, " if with_entropy else "") + "rounds int"
-    return spark.createDataFrame(out, schema)
+        counts.unpersist()
+    for r in found.values():
+        r["mean_cost"] = r["total_cost"] / r["n"]
+        r["weighted_entropy"] = r["weighted_entropy"] or 0.0
+    return [found[i] for i in range(len(fits))]
 
 
 def sweep_scaled_fixed_start_job(spark: SparkSession, folder: str, ks: list[int] = SWEEP_KS) -> DataFrame:
     """For each k, a fixed-start fit on scaled numeric vectors: cost and rounds per k.
 
     The vectors are built once and every pass over them advances all fits together.
+    A table without complete connections gives no rows.
     """
-    vec, _ = scaled_numeric_vectors(spark, folder)
-    vec = _cache(vec.select("conn_id", "features"))
+    schema = "k int, n bigint, total_cost double, mean_cost double, rounds int"
+    vec = _cache(scaled_numeric_vectors(spark, folder)[0].withColumn("label_key", F.lit(None).cast("string")))
     try:
+        if vec.isEmpty():
+            return spark.createDataFrame([], schema)
         fits = fit_fixed_start(vec, ks, max_rounds=MAX_ROUNDS, tol=TOLERANCE)
-        return _sweep_rows(vec, fits, ks, with_entropy=False)
+        rows = [(k, m["n"], m["total_cost"], m["mean_cost"], fit.rounds)
+                for k, fit, m in zip(ks, fits, sweep_measures(vec, fits))]
+        return spark.createDataFrame(rows, schema)
     finally:
         vec.unpersist()
 
 
+def sweep_scaled_fixed_start_small_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The same sweep over every k from 2 to 8."""
+    return sweep_scaled_fixed_start_job(spark, folder, SMALL_SWEEP_KS)
+
+
 def sweep_mixed_fixed_start_job(spark: SparkSession, folder: str, ks: list[int] = SWEEP_KS) -> DataFrame:
     """For each k, a fixed-start fit on mixed vectors: cost, weighted label entropy and rounds.
 
     Encoders and divisors are fitted once and shared by every fit.
     """
-    space, vec, kept = _mixed_vectors(spark, folder, ["label"])
-    vec = _cache(vec.select("conn_id", "features", label_key("label").alias("label_key")))
+    space, vec = _mixed_vectors(spark, folder, ["label"])
+    tail = space.tail()
     try:
-        fits = fit_fixed_start(vec, ks, max_rounds=MAX_ROUNDS, tol=TOLERANCE)
-        kept.unpersist()
-        return _sweep_rows(vec, fits, ks, with_entropy=True)
+        fits = fit_fixed_start(vec, ks, max_rounds=MAX_ROUNDS, tol=TOLERANCE, tail=tail)
+        measured = sweep_measures(vec.withColumn("label_key", label_key("label")), fits, tail)
     finally:
         vec.unpersist()
-        kept.unpersist()
+    rows = [(k, m["n"], m["total_cost"], m["mean_cost"], m["weighted_entropy"], fit.rounds)
+            for k, fit, m in zip(ks, fits, measured)]
+    return spark.createDataFrame(rows, "k int, n bigint, total_cost double, mean_cost double, "
+                                       "weighted_entropy double, rounds int")

@@ -11,7 +11,7 @@ from netsift.sources.tables import connections, read_table, write_table
 
 
 def apply_label_corrections_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Label store after merging corrections into the connection labels, written (overwritten) as a table."""
+    """Label store after merging corrections into the connection labels, written as a new version of a table."""
     conns = connections(read_table(spark, folder, "conn_log"), ["conn_id", "label"])
     merged = apply_corrections(conns, latest_corrections(read_table(spark, folder, "label_updates")))
     return write_table(merged, store or fresh_folder(spark, "label_store"))

@@ -210,7 +210,7 @@ SELECT CAST((SELECT count(*) FROM v) AS BIGINT) AS "values",
 def dedupe_conn_log_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the connection log without re-delivered copies and return the written table.
 
-    Writing overwrites the target, so a rerun leaves the same table.
+    Each run writes a new version of the table.
     """
     target = out or fresh_folder(spark, "dedupe_conn_log")
     return write_table(dedupe_conn_log(read_table(spark, folder, "conn_log")), target)

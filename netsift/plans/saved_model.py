@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from netsift.functions.frames import attach_scalars, rank_top
 from netsift.functions.labels import label_key, service_key
 from netsift.operators import evaluation as E
-from netsift.operators.scoring import (active_model, load_models, nth_largest_score, score,
-                                       score_many, squared_distances)
+from netsift.operators.scoring import (active_model, load_models, nth_largest_score, rows_over_threshold,
+                                       score, score_many, squared_distances)
 from netsift.plans.sql_common import (CONN_LIST_SQL, CONNECTIONS_SQL, FAMILY_SQL, LABEL_KEY_SQL,
                                       TAXONOMY_SQL)
 from netsift.schema import CONN_COLUMNS, NUMERIC
+from netsift.session import fresh_folder
 from netsift.sources.tables import connections, read_table
 from netsift.sources.taxonomy import with_family
 
@@ -32,7 +33,16 @@ def _active_scored(spark: SparkSession, folder: str, extra: list[str]):
     m = active_model(models, cents)
     cols = ["conn_id"] + [c for c in extra if c != "conn_id"]
     cols += [f for f in m.features if f not in cols]
-    return m, score(connections(conn_log, cols), m)
+    return m, score(connections(conn_log, cols), m, ["conn_id"] + [c for c in extra if c != "conn_id"])
+
+
+def _stored_scores(spark: SparkSession, folder: str):
+    """The active model and the scores of all connections, written once so that they can be
+    read several times."""
+    m, scored = _active_scored(spark, folder, [])
+    path = fresh_folder(spark, "scores")
+    scored.write.parquet(path)
+    return m, spark.read.parquet(path)
 
 
 def _scores_sql(models_sql: str) -> str:
@@ -95,7 +105,7 @@ SQUARED_DISTANCE_SQL = f"WITH {ACTIVE_SCORES_SQL} SELECT conn_id, cluster, dist
 
 def anomaly_threshold_job(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The n-th largest score, how many connections were scored and how many reach it."""
-    m, scored = _active_scored(spark, folder, [])
+    m, scored = _stored_scores(spark, folder)
     thr = nth_largest_score(scored, n)
     both = attach_scalars(scored.select("score"), thr)
     out = both.agg(F.count(F.lit(1)).alias("scored"), F.max("threshold").alias("threshold"),
@@ -119,10 +129,9 @@ FROM s
 
 def detect_with_saved_model_job(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """Connections scoring at or above the n-th largest score (ties kept), all columns."""
-    _, scored = _active_scored(spark, folder, CONN_COLUMNS)
-    thr = nth_largest_score(scored, n)
-    flagged = attach_scalars(scored, thr).where(F.col("score") >= F.col("threshold"))
-    return flagged.select(*CONN_COLUMNS, "cluster", "score")
+    _, scores = _stored_scores(spark, folder)
+    return rows_over_threshold(read_table(spark, folder, "conn_log"), scores, n).select(
+        *CONN_COLUMNS, "cluster", "score")
 
 
 DETECT_WITH_SAVED_MODEL_SQL = f"""

@@ -53,9 +53,3 @@ def feature_type(name: str) -> T.DataType:
     if name in RATES:
         return T.DoubleType()
     return T.LongType()
-
-
-def typed_feature_fields() -> list[T.StructField]:
-    """Struct fields for the 41 typed features followed by the label."""
-    fields = [T.StructField(c, feature_type(c), True) for c in FEATURES]
-    return fields + [T.StructField(LABEL, T.StringType(), True)]

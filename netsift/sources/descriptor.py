@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Descriptor line form: name, colon, kind, final dot, with optional white space around each part.
 DESCRIPTOR_LINE = r"^\s*([^:\s](?:[^:]*[^:\s])?)\s*:\s*([A-Za-z]+)\s*\.\s*$"
 # Spark types a typed scan gives each kind.
 KIND_TYPES = {"continuous": "double", "symbolic": "string", "label": "string"}
-# Most feature lines a descriptor may hold (it is read to the driver to build a schema).
-MAX_DESCRIPTOR_LINES = 10_000
 
 
 def parse_feature_descriptor(feature_spec: DataFrame) -> DataFrame:
@@ -41,15 +38,6 @@ def parse_feature_descriptor(feature_spec: DataFrame) -> DataFrame:
 
 
 def descriptor_columns(feature_spec: DataFrame) -> list[tuple[str, str]]:
-    """(name, kind) for every column in order, label last; read to the driver (bounded)."""
-    desc = parse_feature_descriptor(feature_spec)
-    rows = desc.orderBy("position").limit(MAX_DESCRIPTOR_LINES + 1).collect()
-    if len(rows) > MAX_DESCRIPTOR_LINES:
-        raise ValueError("descriptor too long")
+    """(name, kind) for every column in order, label last."""
+    rows = parse_feature_descriptor(feature_spec).orderBy("position").collect()
     return [(r["name"], r["kind"]) for r in rows]
-
-
-def descriptor_schema(columns: list[tuple[str, str]]) -> T.StructType:
-    """Struct type of a typed scan: continuous as double, symbolic and label as string."""
-    return T.StructType([T.StructField(n, T.DoubleType() if k == "continuous" else T.StringType())
-                         for n, k in columns])

@@ -65,11 +65,3 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     if latest is None:
         raise ValueError(f"no version recorded at {path}")
     return spark.read.parquet(f"{path}/v={latest}")
-
-
-def null_or_nan(column: str, dtype: str):
-    """Predicate: the numeric column is null, or NaN for floating types."""
-    c = F.col(column)
-    if dtype in ("double", "float"):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()

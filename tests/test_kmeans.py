@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from netsift.operators import features as FE
-from netsift.operators.detector import Detector, load_detector, save_detector
 from netsift.operators.kmeans import assign, fit_fixed_start, fit_summary
-from netsift.operators.mllib_fit import fit_kmeans
+from netsift.operators.mllib_fit import fit_kmeans, mixed_feature_pipeline
 from netsift.plans import fitting as FT
 from netsift.plans import mllib as ML
 from netsift.plans.features import fit_mixed_space
@@ -72,22 +71,57 @@ def test_feature_space_edge_cases(spark):
     df2 = spark.createDataFrame([(1, "b", 1.0), (2, "b", 2.0), (3, "c", 3.0), (4, "a", 3.0),
                                  (5, "d", 3.0), (6, "d", 3.0)], "conn_id long, c string, x double")
     vocab = FE.fit_vocabulary(df2, ["c"])
-    assert [v for v, _ in vocab["c"]] == ["b", "d", "a", "c"]
+    assert [r["value"] for r in vocab.orderBy("idx").collect()] == ["b", "d", "a", "c"]
     enc = {r["conn_id"]: r["c_vec"] for r in FE.encode_categoricals(df2, ["c"], vocab).collect()}
     assert enc[1] == [1.0, 0.0, 0.0] and enc[5] == [0.0, 1.0, 0.0] and enc[3] == [0.0, 0.0, 0.0]
 
 
-def test_detector_round_trip(spark, sf0001, tmp_path):
+def test_category_positions_match_full_vectors(spark, sf0001):
     kept, space = fit_mixed_space(spark, sf0001)
-    vec = space.transform(kept).select("conn_id", "features")
-    fit = fit_fixed_start(vec, [4], max_rounds=3)[0]
-    det = Detector(space, fit.centroids, 1.5, fit.rounds)
-    path = save_detector(spark, det, str(tmp_path / "det"))
-    again = load_detector(spark, path)
-    assert again.space.dimensions() == space.dimensions()
-    a = {r["conn_id"]: (r["cluster"], r["score"]) for r in det.score(kept).select("conn_id", "cluster", "score").collect()}
-    b = {r["conn_id"]: (r["cluster"], r["score"]) for r in again.score(kept).select("conn_id", "cluster", "score").collect()}
-    assert a == b
+    tail = space.tail()
+    rows = space.transform(kept).select("conn_id", "features").collect()
+    x, ids = np.array([r["features"] for r in rows]), np.array([r["conn_id"] for r in rows])
+    assert x.shape[1] == space.width
+    c, a, d, done = lloyd(x, ids, 12)
+    compact = space.compact(kept).select("conn_id", "features", "hot")
+    fit = fit_fixed_start(compact, [12], tail=tail)[0]
+    assert fit.rounds == done and np.allclose(fit.centroids, c, rtol=1e-9, atol=1e-9)
+    got = {r["conn_id"]: (r["cluster"], r["score"]) for r in assign(compact, fit.centroids, tail).collect()}
+    assert all(got[i][0] == k and np.isclose(got[i][1], v, rtol=1e-7, atol=1e-9) for i, k, v in zip(ids, a, d))
+
+
+def test_large_vocabulary(spark):
+    rows = spark.range(30_000).select(F.col("id").alias("conn_id"), F.col("id").cast("double").alias("x"),
+                                      F.concat(F.lit("v"), F.col("id") % 20_000).alias("c"))
+    space = FE.fit_feature_space(rows, ["x"], ["c"])
+    assert space.width == 20_000
+    vocab = space.vocab.orderBy("idx").collect()
+    assert [r["idx"] for r in vocab] == list(range(20_000))
+    assert [(-r["n"], r["value"]) for r in vocab] == sorted((-r["n"], r["value"]) for r in vocab)
+    assert fit_fixed_start(space.compact(rows), [2], max_rounds=2, tail=space.tail())[0].rounds == 2
+
+
+def test_saved_detector_scores_as_before(spark, sf0001):
+    path, scores = FT.fit_detector_fixed_start(spark, sf0001, k=8)
+    again = FT.score_with_exported_detector_job(spark, sf0001, path).collect()
+    assert {(r["conn_id"], r["cluster"], r["score"]) for r in again} == {tuple(r) for r in scores.collect()}
+    assert sum(r["flagged"] for r in again) >= 100
+
+
+def test_small_sweep_matches_numpy(spark, sf0001):
+    rows = FT.scaled_numeric_vectors(spark, sf0001)[0].collect()
+    x, ids = np.array([r["features"] for r in rows]), np.array([r["conn_id"] for r in rows])
+    got = FT.sweep_scaled_fixed_start_small_job(spark, sf0001).collect()
+    assert [r["k"] for r in got] == list(range(2, 9))
+    for r in got:
+        _, _, d, done = lloyd(x, ids, r["k"])
+        assert (r["n"], r["rounds"]) == (len(ids), done) and np.isclose(r["total_cost"], d.sum(), rtol=1e-7)
+
+
+def test_pipeline_leaves_out_a_single_category(spark):
+    rows = spark.createDataFrame([(1.0, "a"), (2.0, "b"), (3.0, "a")], "x double, c string")
+    assert len(mixed_feature_pipeline(["x"], ["c"]).fit(rows).transform(rows).first()["scaled_features"]) == 2
+    assert len(mixed_feature_pipeline(["x"], []).fit(rows).transform(rows).first()["scaled_features"]) == 1
 
 
 def test_mllib_fit_invariants(spark, sf0001):
@@ -98,7 +132,7 @@ def test_mllib_fit_invariants(spark, sf0001):
     per = ML._per_cluster(spark, vec, fit).collect()
     assert sum(r["size"] for r in per) == n
     assert sum(r["cost"] for r in per) == pytest.approx(scored.agg(F.sum("score")).collect()[0][0])
-    x = np.array([r["features"] for r in scored.collect()])
+    x = np.array([r["features"] for r in vec.collect()])
     best = ((x[:, None, :] - fit.centroids[None]) ** 2).sum(axis=2).min(axis=1)
     assert np.allclose(sorted(best), sorted(r["score"] for r in scored.collect()), rtol=1e-9)
 

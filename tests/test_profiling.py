@@ -27,13 +27,3 @@ CASES = [
 def test_profiling_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder), sql)
-
-
-def test_lowest_ids_with_many_copies(spark, monkeypatch):
-    from netsift.operators import profile
-
-    df = spark.createDataFrame([(1,)] * 50 + [(i,) for i in (7, 3, 9, 2, 5, None)], "conn_id long")
-    assert profile.lowest_ids(df, 5) == [1, 2, 3, 5, 7]
-    monkeypatch.setattr(profile, "PREVIEW_MAX_ROWS", 20)
-    assert profile.lowest_ids(df, 5) == [1, 2, 3, 5, 7]
-    assert profile.lowest_ids(df, 50) == [1, 2, 3, 5, 7, 9]
