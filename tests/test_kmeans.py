@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netsift.operators import features as FE
-from netsift.operators.kmeans import assign, fit_fixed_start, fit_summary
+from netsift.operators.kmeans import KMeansFit, assign, fit_fixed_start, fit_summary
 from netsift.operators.mllib_fit import fit_kmeans, mixed_feature_pipeline
 from netsift.plans import fitting as FT
 from netsift.plans import mllib as ML
@@ -141,3 +141,15 @@ def test_detect_returns_at_least_n(spark, sf0001):
     rows = FT.detect_anomalies_fixed_start_job(spark, sf0001, k=8, n=100).collect()
     assert len(rows) >= 100
     assert len({r["conn_id"] for r in rows}) == len(rows)
+
+
+def test_sweep_measures_by_hand(spark):
+    rows = spark.createDataFrame([([0.0], "a"), ([2.0], "b"), ([9.0], "a"), ([11.0], "a"), ([10.0], None)],
+                                 "features array<double>, label_key string")
+    fits = [KMeansFit(2, np.array([[1.0], [10.0]])), KMeansFit(1, np.array([[0.0]]))]
+    two, one = FT.sweep_measures(rows, fits)
+    assert (two["n"], two["total_cost"], two["mean_cost"]) == (5, 4.0, 0.8)
+    # Half of the labeled rows lie in the cluster that mixes a and b evenly.
+    assert two["weighted_entropy"] == pytest.approx(np.log(2) / 2)
+    assert one["total_cost"] == 4 + 81 + 121 + 100
+    assert one["weighted_entropy"] == pytest.approx(-(0.75 * np.log(0.75) + 0.25 * np.log(0.25)))
