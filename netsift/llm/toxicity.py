@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +29,10 @@ PRIOR = 0.5
 CAUTION = 3.0
 #: Toxic documents that must hold a word before it counts as evidence.
 MIN_DOCUMENTS = 3
-#: Different neighbours that a word needs per toxic document holding it. The words of a toxic
-#: text with many near copies stay between the same neighbours; they are no evidence.
-MIN_CONTEXTS = 0.5
+#: Words of the runs by which near copies are told, and how many runs of a text are compared.
+#: Those with the lowest hashes are taken, so near copies show the same ones.
+RUN_WORDS = 4
+RUNS = 64
 #: Chance finds per clean document at which a text is as likely toxic as not.
 SIGNIFICANCE = 0.01
 
@@ -57,8 +59,51 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLE
             .groupBy("text").agg(F.max("toxic").alias("toxic")))
 
 
+def word_runs(sample: DataFrame) -> DataFrame:
+    """Up to ``RUNS`` hashed runs of ``RUN_WORDS`` words from each ``example``, those with the lowest hashes."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                rows = batch.slice(part.start, part.stop - part.start)
+                words = letter_words(rows.column("text"))
+                hashes = np.array([xxhash.xxh64_intdigest(x) for x in words.forms.to_pylist()], np.uint64)[words.codes]
+                text = np.repeat(np.arange(len(rows)), words.counts)
+                size = max(0, len(text) - RUN_WORDS + 1)
+                runs = np.zeros(size, np.uint64)
+                for k in range(RUN_WORDS):
+                    runs = (runs ^ hashes[k:k + size]) * np.uint64(0x9E3779B97F4A7C15)
+                    runs ^= runs >> np.uint64(32)
+                whole = text[:size] == text[len(text) - size:]
+                runs, text = runs[whole], text[:size][whole]
+                order = np.lexsort((runs, text))
+                runs, text = runs[order], text[order]
+                fresh = np.ones(len(runs), bool)
+                fresh[1:] = (runs[1:] != runs[:-1]) | (text[1:] != text[:-1])
+                runs, text = runs[fresh], text[fresh]
+                lowest = np.arange(len(text)) - np.searchsorted(text, text) < RUNS
+                yield pa.record_batch({"example": rows.column("example").take(pa.array(text[lowest])),
+                                       "toxic": rows.column("toxic").take(pa.array(text[lowest])),
+                                       "run": runs[lowest].view(np.int64)})
+
+    return sample.select("example", "toxic", "text").mapInArrow(find, "example long, toxic int, run long")
+
+
+def weigh_copies(sample: DataFrame) -> DataFrame:
+    """``sample`` with a ``weight`` for each text, so that a group of near copies counts as about one text.
+
+    The weight is one over the number of texts of the same kind that hold a typical (median) run of the text's words.
+    """
+    runs = word_runs(sample)
+    shared = runs.groupBy("toxic", "run").agg(F.count("*").alias("texts")).where("texts > 1")
+    typical = (runs.join(shared, ["toxic", "run"], "left").groupBy("example")
+               .agg(F.median(F.coalesce("texts", F.lit(1))).alias("texts")).where("texts > 1"))
+    return sample.join(typical, "example", "left").select(
+        "text", "toxic", (1 / F.coalesce("texts", F.lit(1.0))).alias("weight"))
+
+
 def count_words(sample: DataFrame) -> DataFrame:
-    """Per word: clean and toxic texts that hold it, and its occurrences in them.
+    """Per word: clean and toxic texts that hold it, and its occurrences in them, by the texts' ``weight``.
 
     The empty word's row holds the number of texts and of all words.
     """
@@ -68,18 +113,20 @@ def count_words(sample: DataFrame) -> DataFrame:
             for part in slices(batch.column("text")):
                 rows = batch.slice(part.start, part.stop - part.start)
                 words, toxic = letter_words(rows.column("text")), rows.column("toxic").to_numpy() == 1
+                weight = rows.column("weight").to_numpy()
                 forms, text = len(words.forms), np.repeat(np.arange(len(toxic)), words.counts)
                 holder, held = np.divmod(np.unique(text * forms + words.codes), max(1, forms))
                 columns = {"word": pa.concat_arrays([words.forms, pa.array([""])])}
                 for kind, those in (("toxic", toxic), ("clean", ~toxic)):
-                    texts = np.bincount(held[those[holder]], minlength=forms)
-                    times = np.bincount(words.codes[those[text]], minlength=forms)
-                    columns[f"{kind}_texts"] = np.append(texts, those.sum()).astype(np.int64)
-                    columns[f"{kind}_words"] = np.append(times, times.sum()).astype(np.int64)
+                    own = weight * those
+                    texts = np.bincount(held, own[holder], forms)
+                    times = np.bincount(words.codes, own[text], forms)
+                    columns[f"{kind}_texts"] = np.append(texts, own.sum())
+                    columns[f"{kind}_words"] = np.append(times, times.sum())
                 yield pa.record_batch(columns)
 
     names = ["toxic_texts", "toxic_words", "clean_texts", "clean_words"]
-    return (sample.mapInArrow(count, "word string, " + ", ".join(f"{x} long" for x in names))
+    return (sample.mapInArrow(count, "word string, " + ", ".join(f"{x} double" for x in names))
             .groupBy("word").agg(*[F.sum(x).alias(x) for x in names]))
 
 
@@ -104,9 +151,12 @@ def count_contexts(texts: DataFrame, listed: list[str]) -> DataFrame:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit on at most ``max_labelled`` labelled documents (``labels``: ``doc_id``, ``toxic``).
 
+    Near copies of one text count as about one, and a word is in no more toxic texts than it has
+    different pairs of neighbours there, so a passage that several texts share counts once too.
     Without both toxic and clean examples there is no evidence, and every text scores 0.
     """
-    sample = labelled_sample(docs, labels, max_labelled).checkpoint()
+    sample = labelled_sample(docs, labels, max_labelled).withColumn("example", F.monotonically_increasing_id()).checkpoint()
+    sample = weigh_copies(sample.withColumn("toxic", F.col("toxic").cast("int"))).persist()
     counts = count_words(sample).persist()
     whole = counts.where("word = ''").first()
     model = ToxicityModel(pa.array([], pa.string()), np.zeros(0), 0.0, 1.0, 1.0)
@@ -115,11 +165,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     log_odds = F.log((F.col("toxic_texts") + PRIOR) / (whole.toxic_texts + 2 * PRIOR)) - F.log(
         (F.col("clean_texts") + PRIOR) / (whole.clean_texts + 2 * PRIOR))
     error = F.sqrt(1 / (F.col("toxic_texts") + PRIOR) + 1 / (F.col("clean_texts") + PRIOR))
-    suspects = (counts.where((F.col("toxic_texts") >= MIN_DOCUMENTS) & (F.col("word") != ""))
-                .withColumn("log_odds", log_odds - CAUTION * error).where("log_odds > 0"))
+    scored = lambda words: (words.where((F.col("toxic_texts") >= MIN_DOCUMENTS) & (F.col("word") != ""))
+                            .withColumn("log_odds", log_odds - CAUTION * error).where("log_odds > 0"))
+    suspects = scored(counts)
     listed = [row.word for row in suspects.select("word").collect()]
-    evidence = (suspects.join(count_contexts(sample.where("toxic = 1"), listed), "word")
-                .where(F.col("contexts") >= MIN_CONTEXTS * F.col("toxic_texts"))
+    limited = suspects.join(count_contexts(sample.where("toxic = 1"), listed), "word").withColumn(
+        "toxic_texts", F.least("toxic_texts", "contexts"))
+    evidence = (scored(limited)
                 .select("word", "log_odds", "toxic_words", "clean_words").toArrow())
     counts.unpersist()
     if not len(evidence):
@@ -130,9 +182,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     model.cost = math.log1p(-min(0.5, in_toxic.sum() / whole.toxic_words))
     shares = (in_clean + PRIOR / len(in_clean)) / max(whole.clean_words, 1)
     model.decay = _decay(model.log_odds, shares, model.cost)
-    by_chance = (sample.where("toxic = 0").select(find_passages(F.col("text"), model).alias("found"))
-                 .select(F.explode_outer("found.passages.score").alias("score")).agg(F.count("score"), F.avg("score")).first())
-    model.rate = (by_chance[0] + PRIOR) * math.exp(model.decay * (by_chance[1] or 0)) / max(whole.clean_words, 1)
+    by_chance = (sample.where("toxic = 0").select("weight", find_passages(F.col("text"), model).alias("found"))
+                 .select("weight", F.explode("found.passages.score").alias("score"))
+                 .agg(F.sum("weight"), F.sum(F.col("weight") * F.col("score"))).first())
+    sample.unpersist()
+    finds, total = by_chance[0] or 0.0, by_chance[1] or 0.0
+    model.rate = (finds + PRIOR) * math.exp(model.decay * (total / finds if finds else 0)) / max(whole.clean_words, 1)
     return model
 
 

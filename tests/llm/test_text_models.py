@@ -110,6 +110,19 @@ def test_passages_name_their_words(spark, toxicity):
     assert [row.found.score >= 0.5 for row in rows] == [False] * 4 + [True]
 
 
+def test_near_copies_of_a_toxic_text_count_as_one(spark, toxicity):
+    rng, table = random.Random(5), toxicity[0]
+    # A made-up toxic text and 600 copies of it, each with one word in fifty changed.
+    words = [f"{a}{b}" for a in SPEECH["aa"] for b in SPEECH["bb"]] * 2 + TOXIC * 2
+    rng.shuffle(words)
+    copies = [(1000 + k, " ".join(x if rng.random() > 0.02 else "bano" + rng.choice(SPEECH["aa"]) for x in words), 1)
+              for k in range(600)]
+    docs = table.unionByName(spark.createDataFrame(copies, table.schema))
+    model = fit_toxicity(docs, docs.where("doc_id < 300 or doc_id >= 1000").select("doc_id", "toxic"))
+    assert sorted(model.words.to_pylist()) == sorted(TOXIC)
+    test_held_out_texts_are_told_apart((table, model))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "zorgrat")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
