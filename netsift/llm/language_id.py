@@ -21,9 +21,6 @@ from netsift.llm.text import Words, letter_words, slices, sum_by_text
 ORDER = 4
 BITS = 16  # of a character in a packed n-gram
 UNKNOWN = "und"
-#: An n-gram takes part if it makes up at least this share of its language's n-grams, so a
-#: language has at most 1 / MIN_SHARE of them, however large the collection is.
-MIN_SHARE = 4e-6
 #: Characters that count as one independent observation when languages are compared.
 CORRELATED = 4
 #: Nats per character above the language's own mean at which a text is rejected, and the
@@ -110,20 +107,18 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, known
 
 
-def fit_models(labelled: DataFrame, min_share: float = MIN_SHARE) -> LanguageModels:
+def fit_models(labelled: DataFrame) -> LanguageModels:
     """Fit one model per language on all labelled texts (columns ``lang`` and ``text``).
 
-    Counting runs in the tasks. The driver gets at most ``1 / min_share`` n-grams per language.
-    Without labelled text there are no languages.
+    Counting runs in the tasks. The driver gets every distinct n-gram once per language, rare
+    ones too: in scripts with many characters they make up much of the text. Without labelled
+    text there are no languages.
     """
-    counts = count_grams(labelled).persist()
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = (counts.join(F.broadcast(totals), "lang").where(F.col("n") >= min_share * F.col("total"))
-            .select("lang", "gram", "n").toArrow())
-    counts.unpersist()
-    lang = np.array(kept["lang"].to_pylist(), object)
-    gram = kept["gram"].to_numpy().view(np.uint64)
-    return estimate(lang, gram, kept["n"].to_numpy().astype(np.float64))
+    counts = count_grams(labelled).toArrow()
+    langs = counts["lang"].combine_chunks().dictionary_encode()
+    lang = np.array(langs.dictionary.to_pylist(), object)[langs.indices.to_numpy()]
+    gram = counts["gram"].to_numpy().view(np.uint64)
+    return estimate(lang, gram, counts["n"].to_numpy().astype(np.float64))
 
 
 def estimate(lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> LanguageModels:

@@ -51,6 +51,15 @@ def test_no_labelled_text(spark):
     assert identified(spark, empty, ["bano lamu"])[0].lang_pred == "und"
 
 
+def test_rare_words_count_in_the_mean(spark):
+    # Made-up text: two common words, and many rare ones from a script with many characters.
+    rare = " ".join(chr(0x4E00 + k) + chr(0x4E00 + 7 * k % 2000) for k in range(2000))
+    text = "bano lamu " * 60_000 + rare
+    models = fit_models(spark.createDataFrame([("aa", text)], "lang string, text string"))
+    assert identified(spark, models, [text])[0].cross_entropy == pytest.approx(models.mean[0], rel=1e-3)
+    assert len(models.grams[-1]) == 10 + 3 * 2000
+
+
 def test_probabilities_sum_to_one(models):
     # Over all 65,536 characters that may follow a context.
     context = np.uint64(ord(" ") << 48 | ord("b") << 32 | ord("a") << 16)
