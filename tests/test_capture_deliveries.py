@@ -30,6 +30,17 @@ def test_later_deliveries_complete_a_file(spark, tmp_path):
         assert sorted(r.line_id for r in read_quarantine(spark, store).collect()) == [2, 6]
 
 
+def test_lines_of_a_day_that_was_loaded_before_are_not_lost(spark, tmp_path):
+    rows = [(1, "a", 1, 2, GOOD), (2, "a", 2, 2, GOOD), (3, "a", 3, 2, "damaged"), (4, "b", 1, 3, GOOD)]
+    store = str(tmp_path / "store")
+    assert merge_capture_batches(spark, delivered(spark, rows[:1]), store).count() == 1
+    for _ in range(2):
+        kept = merge_capture_batches(spark, delivered(spark, rows), store)
+        assert sorted(r.line_id for r in kept.collect()) == [1, 2, 4]
+        assert [r.line_id for r in read_quarantine(spark, store).collect()] == [3]
+    assert len(list((tmp_path / "store" / "lines").glob("attempt=*"))) == 2
+
+
 def test_a_stream_picks_up_new_files_after_a_restart(spark, tmp_path):
     folder, state = str(tmp_path), str(tmp_path / "state")
     rows = [(k, "a", k, 2, GOOD) for k in range(10)]
