@@ -32,13 +32,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
+    """One row of each group of near duplicates: the one with the smallest id.
 
-    Rows that share an id stay or go together, and rows without id stay.
+    Rows are told apart by a number of their own, which is written with them so that it stays
+    the same. Repeated ids and rows without id are thus compared like any others; of equal ids
+    the first row stays, and a row without id only where none in its group has one.
     """
-    checkpoint_root(spark)
-    copies = near_duplicates(docs, SHINGLE_WORDS).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*[docs[name] for name in docs.columns])
+    path = fresh_folder(spark, "numbered")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    found = near_duplicates(numbered.select(key.alias("doc_id"), F.col("doc.text").alias("text")), SHINGLE_WORDS)
+    copies = found.where("doc_id.row <> component_id.row").select("doc_id.row")
+    return numbered.join(copies, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

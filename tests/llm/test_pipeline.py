@@ -9,6 +9,17 @@ import corpus_pipeline
 from netsift.session import fresh_folder
 
 
+def test_one_row_of_each_group_stays(spark):
+    prose = [" ".join(f"{word}{k}" for k in range(100)) for word in ("red", "green", "blue", "grey")]
+    rows = ([(1, prose[0])] * 5 + [(2, prose[0]), (2, prose[1])]  # one id with a copied and a unique text
+            + [(None, prose[2])] * 4 + [(None, prose[3]), (7, prose[3])])
+    docs = spark.createDataFrame([(*row, k) for k, row in enumerate(rows)], "doc_id long, text string, row int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == sorted(
+        [(1, prose[0]), (2, prose[1]), (0, prose[2]), (7, prose[3])])
+
+
 def test_each_stage_drops_what_it_should(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
