@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,8 +53,9 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     Both tables have ``vec_id`` and an integer array ``vector``; other columns are not read.
     Null vectors take no part, and only vectors as long as the query are compared. A query
-    doesn't find its own id. Ties go to the smaller id. Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``.
+    doesn't find its own id. Ties go to the smaller id. Rows repeated in either table count
+    once; an id with several different vectors is a query, and can be found, with each of them.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,13 +72,16 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                 else:
                     scores = left @ right.T
                 query, found = _best(scores, ids, own, k)
-                yield pa.record_batch({"query_id": own[query], "vec_id": ids[found], "score": scores[query, found]})
+                marks = np.array([xxhash.xxh64_intdigest(vector.tobytes()) for vector in left], np.uint64).view(np.int64)
+                yield pa.record_batch({"query_id": own[query], "mark": marks[query], "vec_id": ids[found],
+                                       "score": scores[query, found]})
 
-    tiles = _packed(vectors.where("vector is not null"), TILE, "tile").persist()
-    blocks = _packed(queries.where("vector is not null"), BLOCK, "block")
+    once = lambda table: table.where("vector is not null").select("vec_id", "vector").distinct()
+    tiles = _packed(once(vectors), TILE, "tile").persist()
+    blocks = _packed(once(queries), BLOCK, "block")
     grid = blocks.join(tiles.select("width", "tile"), "width").join(tiles, ["width", "tile"])
     found = grid.select("width", "block_ids", "block_vectors", "tile_ids", "tile_vectors").mapInArrow(
-        multiply, "query_id long, vec_id long, score long")
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        multiply, "query_id long, mark long, vec_id long, score long")
+    best_first = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -51,6 +51,8 @@ def test_nearest_vectors(spark):
         order = [k for k in np.lexsort((np.arange(120), -scores)) if k != query][:7]
         expected |= {(query, rank + 1, int(k), int(scores[k])) for rank, k in enumerate(order)}
     assert {tuple(row) for row in found} == expected
+    repeated = table.unionByName(table.where("vec_id % 20 = 0")).unionByName(table.where("vec_id = 0"))
+    assert sorted(map(tuple, exact_top_k(repeated.where("vec_id % 10 = 0"), repeated, 7).collect())) == sorted(expected)
     few = table.where("vec_id < 3")
     assert exact_top_k(few, few, 7).count() == 6
     assert exact_top_k(few.limit(0), few, 7).count() == 0
