@@ -191,7 +191,7 @@ def connection_preview(conn_log: DataFrame, n: int = 5) -> DataFrame:
     Only the id column is searched for the lowest ids; the full rows of those few are
     then fetched with a filter that the Parquet scan can use.
     """
-    first = [r[0] for r in conn_log.select("conn_id").distinct().orderBy("conn_id").limit(n).collect()]
+    first = [r[0] for r in conn_log.select("conn_id").where("conn_id is not null").distinct().orderBy("conn_id").limit(n).collect()]
     rows = conn_log.where(F.col("conn_id").isin(first)).dropDuplicates(["conn_id"])
     ranked = rows.withColumn("rank", F.row_number().over(Window.orderBy("conn_id")).cast("int"))
     return ranked.select("rank", *CONN_COLUMNS)

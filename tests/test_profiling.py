@@ -1,6 +1,8 @@
 import pytest
 
 from netsift.plans import profiling as P
+from netsift.operators.profile import connection_preview
+from netsift.sources.tables import read_table
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -27,3 +29,10 @@ CASES = [
 def test_profiling_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_preview_skips_null_ids_and_copies(spark, sf0001):
+    row = read_table(spark, sf0001, "conn_log").limit(1)
+    ids = spark.createDataFrame([(k,) for k in [None, *[1] * 20, 2, 3, 4, 5, 6]], "conn_id long")
+    log = row.drop("conn_id").crossJoin(ids)
+    assert sorted((r.rank, r.conn_id) for r in connection_preview(log).collect()) == [(k, k) for k in range(1, 6)]
