@@ -8,6 +8,7 @@ the text word by word at that offset.
 
 from __future__ import annotations
 
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -63,19 +64,33 @@ def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return seeds
 
 
+def _short_masks(size: int) -> list[tuple[int, ...]]:
+    """Masks for an item of ``size`` words, one of which avoids any changes that ``MIN_EQUAL`` allows.
+
+    The words are dealt to two more groups than may change; each mask takes two groups.
+    """
+    changes = sum(size - k >= MIN_EQUAL * size for k in range(1, size))
+    groups = changes + 2
+    return [tuple(k for k in range(size) if k % groups in kept) for kept in combinations(range(groups), 2)]
+
+
 def prepare_items(ids: list[int], texts: pa.Array) -> Items:
     """Index benchmark items by their seeds. Items without words are left out of the index."""
     found = words_of(texts, BETWEEN_WORDS)
     words, starts = _hashes(found), found.starts
-    short = sorted({int(n) for n in found.counts if 0 < n <= MASKS[-1][-1]})
-    masks = [*MASKS, *(tuple(range(n)) for n in short)]
+    lengths: dict[tuple[int, ...], list[int]] = {mask: [] for mask in MASKS}
+    for size in sorted({int(n) for n in found.counts if 0 < n < MIN_WORDS}):
+        for mask in _short_masks(size):
+            lengths.setdefault(mask, []).append(size)
+    masks = list(lengths)
     seeds, places = [], []
     owner = np.repeat(np.arange(len(ids)), found.counts)
     for mask in masks:
         own = _seeds(words, mask)
         inside = owner[:len(own)] == owner[mask[-1]:]
-        if mask not in MASKS:  # only items of just this length
-            inside &= found.counts[owner[:len(own)]] == len(mask)
+        if mask not in MASKS:  # only whole items of these lengths
+            first = owner[:len(own)]
+            inside &= np.isin(found.counts[first], lengths[mask]) & (starts[first] == np.arange(len(own)))
         seeds.append(own[inside])
         places.append(np.flatnonzero(inside))
     seeds, places = np.concatenate(seeds), np.concatenate(places)

@@ -1,6 +1,7 @@
 """Near duplicates and benchmark overlaps against plain comparisons of all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,18 @@ def test_documents_get_the_smallest_id_of_their_group(spark):
     assert near_duplicates(docs.limit(0), 3).count() == 0
 
 
+def test_short_items_are_found_wherever_words_changed(spark):
+    items = {n: [f"w{n}x{k}" for k in range(n)] for n in range(1, 13)}
+    texts = []
+    for n, item in items.items():
+        for places in combinations(range(n), n // 5 if n < 11 else 2):  # as many as a fifth of the words
+            texts.append((n, " ".join(["before", *("other" if k in places else x for k, x in enumerate(item)), "after"])))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id int, text string")
+    docs = spark.createDataFrame(texts, "n int, text string").coalesce(1)
+    found = docs.select("n", benchmark_overlaps(F.col("text"), benchmark)["item_id"].alias("items")).collect()
+    assert len(found) == len(texts) and all(row["items"] == [row.n] for row in found)
+
+
 def test_benchmark_passages_are_found_despite_changed_words(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
