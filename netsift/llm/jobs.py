@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsift.llm.alignment import align_tokens, rate_links
 from netsift.llm.byte_bpe import default_vocabulary_path, read_vocabulary, round_trip
 from netsift.llm.decontamination import benchmark_overlaps
+from netsift.llm.divergence import compare_sources
 from netsift.llm.language_id import fit_models, identify_language
 from netsift.llm.license_scan import index_templates, scan_licenses, summarise_licenses
+from netsift.llm.packing import pack_documents
 from netsift.llm.sharding import read_shards, write_shards
 from netsift.llm.simhash import near_duplicates
 from netsift.llm.text import fold
@@ -95,3 +98,27 @@ def license_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document names or contains, and where."""
     docs = read_table(spark, folder, "documents")
     return summarise_licenses(scan_licenses(docs, index_templates(docs)))
+
+
+def token_alignment_job(spark: SparkSession, folder: str, byte_level: str | None = None,
+                        pieces: str | None = None) -> DataFrame:
+    """Align every document's tokens by two tokenizers, and rate the links by the whole collection."""
+    path = fresh_folder(spark, "alignment")
+    aligned = align_tokens(read_table(spark, folder, "documents"), byte_level or default_vocabulary_path("byte_bpe_50k.json"),
+                           pieces or default_vocabulary_path("piece_bpe_32k.model"), digest=True)
+    aligned.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return rate_links(spark.read.parquet(path)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def source_divergence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each two sources of a language differ in their words, and which words are typical of each."""
+    checkpoint_root(spark)
+    return compare_sources(read_table(spark, folder, "documents"))
+
+
+def packing_job(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of at most 1,024 tokens, and list the pieces of each."""
+    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer or default_vocabulary_path("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", F.size("ids").cast("long").alias("length"), ids_crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
