@@ -20,16 +20,20 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from netsift.llm.text import slices
+from netsift.llm.text import release_memory, slices
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces contracted in one recursive query, and the rows that it may pile up before it starts anew.
-PIECES_AT_ONCE = 40_000
-ROWS_HELD = 4_000_000
+PIECES_AT_ONCE = 15_000
+ROWS_HELD = 1_500_000
 #: Longer pieces are cut first where no token can reach across.
 LONG_PIECE = 64
-TOKENS_AT_ONCE = 500_000
+TOKENS_AT_ONCE = 250_000
+#: Text that is encoded at once.
+SLICE_BYTES = 2_000_000
+#: Memory that the database of one task may take.
+DATABASE_MEMORY = "400MB"
 
 CONTRACT = """
 with recursive state as (
@@ -80,18 +84,25 @@ def default_vocabulary_path(name: str) -> str:
 
 
 class Codec:
-    """Encodes and decodes batches of texts with one in-memory database."""
+    """Encodes and decodes batches of texts with one in-memory database, which has to be closed."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.split = regex.compile(PATTERN).findall
         self.first = np.array([vocabulary.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": DATABASE_MEMORY})
         self.query("create table merges as select * from given", given=vocabulary.merges)
         self.query("create table vocabulary as select * from given", given=pa.table({
             "id": pa.array(vocabulary.ranks.values(), pa.int32()),
             "bytes": [token.decode("latin-1") for token in vocabulary.ranks]}))
 
+    def __enter__(self) -> Codec:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.db.close()
+        release_memory()
+
     def query(self, sql: str, params: dict | None = None, **tables: pa.Table) -> pa.Table | None:
         for name, table in tables.items():
             self.db.register(name, table)
@@ -189,9 +200,9 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(shared.value)
-        for texts in batches:
-            yield pa.concat_arrays([codec.encode(texts[part]) for part in slices(texts)])
+        with Codec(shared.value) as codec:
+            for texts in batches:
+                yield pa.concat_arrays([codec.encode(texts[part]) for part in slices(texts, SLICE_BYTES)])
 
     return ids(text)
 
@@ -202,9 +213,9 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(shared.value)
-        for lists in batches:
-            yield codec.decode(lists)
+        with Codec(shared.value) as codec:
+            for lists in batches:
+                yield codec.decode(lists)
 
     return text(ids)
 
@@ -218,13 +229,13 @@ def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("struct<ids array<int>, decoded binary>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(shared.value)
-        for texts in batches:
-            done = []
-            for part in slices(texts):
-                ids = codec.encode(texts[part])
-                done.append(pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"]))
-            yield pa.concat_arrays(done)
-        codec.db.close()
+        with Codec(shared.value) as codec:
+            for texts in batches:
+                done = []
+                for part in slices(texts, SLICE_BYTES):
+                    ids = codec.encode(texts[part])
+                    done.append(pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"]))
+                    release_memory()
+                yield pa.concat_arrays(done)
 
     return both(text)

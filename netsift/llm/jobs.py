@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from netsift.llm.alignment import align_tokens, rate_links
 from netsift.llm.byte_bpe import default_vocabulary_path, read_vocabulary, round_trip
-from netsift.llm.decontamination import benchmark_overlaps
+from netsift.llm.decontamination import find_overlaps
 from netsift.llm.divergence import compare_sources
 from netsift.llm.language_id import fit_models, identify_language
 from netsift.llm.license_scan import index_templates, scan_licenses, summarise_licenses
@@ -57,9 +57,8 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that occurs in a document, with the place and extent of the overlap."""
-    found = benchmark_overlaps(F.col("text"), read_table(spark, folder, "benchmark"))
-    docs = read_table(spark, folder, "documents").select("doc_id", found.alias("found"))
-    return docs.select("doc_id", F.inline_outer("found")).where("item_id is not null")
+    checkpoint_root(spark)
+    return find_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
 def byte_bpe_job(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsift.llm.text import Words, letter_words, slices, sum_by_text
+from netsift.llm.text import Words, letter_words, release_memory, slices, sum_by_text
 
 ORDER = 4
 BITS = 16  # of a character in a packed n-gram
@@ -197,7 +197,8 @@ def identify_language(text: Column, models: LanguageModels) -> Column:
 
     @F.arrow_udf("struct<lang_pred string, score double, cross_entropy double, rejected boolean>")
     def judge(texts: pa.Array) -> pa.Array:
-        found = [_judge(shared.value, letter_words(texts[part])) for part in slices(texts)]
+        found = [_judge(shared.value, letter_words(texts[part])) for part in slices(texts, 2_000_000)]
+        release_memory()
         return pa.concat_arrays(found)
 
     return judge(text)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -49,6 +51,20 @@ def slices(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Give all memory that this process no longer uses back to the system.
+
+    Spark goes on to use a Python process for other work, which then adds to what is kept. Models
+    of finished tasks are part of reference cycles, which Python collects late when most of the
+    work is done in arrays. Steps with large work arrays should end with this call.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    c_library = ctypes.CDLL(None)
+    if hasattr(c_library, "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def letter_words(texts: pa.StringArray) -> Words:
     """Lower-case runs of letters; a null text has none."""
     return words_of(texts, BETWEEN_WORDS)

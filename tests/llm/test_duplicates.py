@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from netsift.llm import simhash
 from netsift.llm.components import connected_components
-from netsift.llm.decontamination import benchmark_overlaps
+from netsift.llm.decontamination import MIN_WORDS, find_overlaps
 from netsift.llm.simhash import golay_keys, linked_prints, near_duplicates
 
 
@@ -87,9 +87,9 @@ def test_short_items_are_found_wherever_words_changed(spark):
         for places in combinations(range(n), n // 5 if n < 11 else 2):  # as many as a fifth of the words
             texts.append((n, " ".join(["before", *("other" if k in places else x for k, x in enumerate(item)), "after"])))
     benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id int, text string")
-    docs = spark.createDataFrame(texts, "n int, text string").coalesce(1)
-    found = docs.select("n", benchmark_overlaps(F.col("text"), benchmark)["item_id"].alias("items")).collect()
-    assert len(found) == len(texts) and all(row["items"] == [row.n] for row in found)
+    docs = spark.createDataFrame(texts, "doc_id int, text string").coalesce(1)
+    found = find_overlaps(docs, benchmark).collect()
+    assert len(found) == len(texts) and all(row.doc_id == row.item_id for row in found)
 
 
 def test_benchmark_passages_are_found_despite_changed_words(spark):
@@ -101,11 +101,12 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     changed[3] = changed[10] = changed[17] = "other"
     texts = [around(items[0]), around(changed), around(items[1][5:20]), ", ".join(items[2]).upper(), around(items[3]),
              around(items[3][:3]), around([]), around(items[1][:9]), None, "", around(items[0]) + " " + " ".join(items[1])]
-    docs = spark.createDataFrame(list(enumerate(texts)), "n int, text string").coalesce(1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
     benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)] + [(8, ""), (9, None)],
                                       "item_id int, text string")
-    found = {row.n: [tuple(x) for x in row.found] for row in docs.select(
-        "n", benchmark_overlaps(F.col("text"), benchmark).alias("found")).collect()}
+    found = {k: [] for k in range(len(texts))}
+    for row in find_overlaps(docs, benchmark).collect():
+        found[row.doc_id].append(tuple(row[1:]))
     assert found[0] == [(0, 50, 0, 40, 40)]
     assert found[1] == [(0, 50, 0, 40, 37)]
     assert found[3] == [(2, 0, 0, 13, 13)]
@@ -113,5 +114,43 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert found[2][0][0] == 1 and found[2][0][4] == 15
     assert [len(found[k]) for k in (5, 6, 7, 8, 9)] == [0] * 5
     assert sorted(x[0] for x in found[10]) == [0, 1]
-    nothing = docs.select(benchmark_overlaps(F.col("text"), benchmark.limit(0)).alias("found")).collect()
-    assert all(row.found == [] for row in nothing)
+    assert find_overlaps(docs, benchmark.limit(0)).count() == find_overlaps(docs.limit(0), benchmark).count() == 0
+
+
+def plain_overlap(text, item):
+    """The best place of an item in a text, by laying it at every offset."""
+    size, best = min(MIN_WORDS, len(item)), None
+    for begin in range(-len(item), len(text)):
+        inside = range(max(0, -begin), min(len(item), len(text) - begin))
+        good = [k for k in inside if k + size <= inside.stop
+                and sum(text[begin + j] == item[j] for j in range(k, k + size)) >= 0.8 * size]
+        if good:
+            stretch = range(good[0], good[-1] + size)
+            equal = sum(text[begin + j] == item[j] for j in stretch)
+            best = min(best or (0,), (-equal, begin + good[0], good[0], len(stretch)))
+    return best and (*best[1:], -best[0])
+
+
+def test_overlaps_equal_a_comparison_at_every_offset(spark):
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(400)]
+    phrase = rng.choices(words, k=20)  # made-up phrase that many items and texts share
+    items = [rng.choices(words, k=rng.randint(5, 20)) + (phrase if k % 2 else []) + rng.choices(words, k=rng.randint(1, 20))
+             for k in range(24)]
+    texts = []
+    for k in range(30):
+        part = items[k % 24][rng.randint(0, 9):]
+        for at in rng.sample(range(len(part)), len(part) // 13):  # at most one change in any 13 words or so
+            part[at] = "other"
+        texts.append(rng.choices(words, k=k % 7) + part + (phrase * 3 if k % 5 == 0 else []) + rng.choices(words, k=9))
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            if laid := plain_overlap(text, item):
+                expected.add((doc_id, item_id, *laid))
+    join = lambda rows, names: spark.createDataFrame([(k, " ".join(row), 0) for k, row in enumerate(rows)], names)
+    benchmark = join(items, "item_id int, text string, row int")
+    found = [tuple(row) for row in find_overlaps(join(texts, "doc_id long, text string, words int"), benchmark).collect()]
+    assert len(expected) > 150 and sorted(found) == sorted(expected)
+    again = find_overlaps(join(texts * 2, "doc_id long, text string, seed int"), benchmark.union(benchmark)).collect()
+    assert len(again) == 2 * len(expected)  # repeated items count once, repeated texts each

@@ -37,6 +37,16 @@ def test_shards_fit_and_lose_nothing(spark):
     assert assign_shards(docs.limit(0), 2000).count() == 0
 
 
+def test_shards_fit_when_copies_stand_at_regular_distances(spark):
+    # Rows of two texts are copies, one at every fourth place and one at every second.
+    rows = [(1, "a" * 50) if k % 4 == 0 else (2, "b" * 300) if k % 4 == 2 else (k + 10, "c" * (k % 60)) for k in range(4000)]
+    placed = assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 1000)
+    shards = placed.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("docs")).collect()
+    assert sum(s.docs for s in shards) == 4000 and max(s.bytes for s in shards) <= 1000
+    assert placed.where("doc_id = 1").select("shard").distinct().count() < 2 * 1000 / 20
+    assert placed.rdd.getNumPartitions() > 80
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     vectors = [[float(x) for x in v] for v in rng.integers(-2, 3, (120, 4)) / 2]
