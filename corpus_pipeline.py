@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.llm.byte_bpe import default_vocabulary_path, read_vocabulary, round_trip
-from netsift.llm.decontamination import benchmark_overlaps
+from netsift.llm.decontamination import find_overlaps
 from netsift.llm.jobs import SHINGLE_WORDS
 from netsift.llm.language_id import fit_models, identify_language
 from netsift.llm.simhash import near_duplicates
@@ -31,16 +31,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.where(~identify_language(F.col("text"), fit_models(docs))["rejected"])
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row of each group of near duplicates: the one with the smallest id.
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``doc``, a row of ``docs``, and its number ``row``, written so that it stays the same.
 
-    Rows are told apart by a number of their own, which is written with them so that it stays
-    the same. Repeated ids and rows without id are thus compared like any others; of equal ids
-    the first row stays, and a row without id only where none in its group has one.
+    Ids may be repeated or missing, so stages tell rows apart by this number.
     """
     path = fresh_folder(spark, "numbered")
     docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
-    numbered = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One row of each group of near duplicates: the one with the smallest id.
+
+    Of equal ids the first row stays, and a row without id only where none in its group has one.
+    """
+    numbered = number_rows(spark, docs)
     key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
     found = near_duplicates(numbered.select(key.alias("doc_id"), F.col("doc.text").alias("text")), SHINGLE_WORDS)
     copies = found.where("doc_id.row <> component_id.row").select("doc_id.row")
@@ -49,7 +55,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return docs.where(F.size(benchmark_overlaps(F.col("text"), read_table(spark, folder, "benchmark"))) == 0)
+    numbered = number_rows(spark, docs)
+    found = find_overlaps(numbered.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")),
+                          read_table(spark, folder, "benchmark"))
+    return numbered.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
