@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from netsift.functions.frames import attach_scalars
 from netsift.functions.nearest import Block, Centroids, exact_distances, nearest
+from netsift.session import fresh_folder
 
 
 @dataclass
@@ -141,7 +142,12 @@ def nth_largest_score(scored: DataFrame, n: int = 100, score_col: str = "score")
 def rows_over_threshold(conn_log: DataFrame, scores: DataFrame, n: int = 100) -> DataFrame:
     """Full rows of the connections scoring at or above the ``n``-th largest score (ties kept).
 
-    ``scores`` holds (conn_id, cluster, score) and is read twice, so it should be stored.
+    ``scores`` holds (conn_id, cluster, score) and is read twice, so it should be stored.  The
+    flagged ids are stored first: Spark then knows how few they are, and finds their rows while
+    it scans the log, without shuffling it.
     """
+    spark = conn_log.sparkSession
     flagged = attach_scalars(scores, nth_largest_score(scores, n)).where(F.col("score") >= F.col("threshold"))
-    return conn_log.join(flagged, "conn_id").dropDuplicates(["conn_id"])
+    path = fresh_folder(spark, "flagged")
+    flagged.write.parquet(path)
+    return conn_log.join(spark.read.parquet(path), "conn_id").dropDuplicates(["conn_id"])

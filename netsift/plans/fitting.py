@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from netsift.functions.labels import label_key
 from netsift.operators import evaluation as E
 from netsift.operators import features as FE
-from netsift.operators.detector import Detector, load_detector, save_detector
+from netsift.operators.detector import Detector, describe_detector, last_detector, load_detector, record_detector, save_detector
 from netsift.operators.kmeans import KMeansFit, assign, fit_fixed_start, fit_summary, label_costs
 from netsift.operators.scoring import nth_largest_score, rows_over_threshold
 from netsift.plans.features import fit_mixed_space, kept_connections
 from netsift.schema import CATEGORICAL, CONN_COLUMNS, NUMERIC
-from netsift.session import fresh_folder
+from netsift.session import checkpoint_root, fresh_folder
 from netsift.sources.tables import connections, read_table
 
 # Cluster counts compared by the sweeps: 60 to 270 in steps of 30.
@@ -129,14 +129,34 @@ def detect_anomalies_fixed_start_job(spark: SparkSession, folder: str, k: int =
         *CONN_COLUMNS, "cluster", "score")
 
 
+def _detector_log(spark: SparkSession, log: str | None) -> str:
+    return log or f"{checkpoint_root(spark)}/netsift/detectors"
+
+
+def export_detector_model_job(spark: SparkSession, folder: str, k: int = DETECTOR_K, out: str | None = None,
+                              log: str | None = None) -> DataFrame:
+    """Fit and save the fixed-start detector (encoders, divisors, centroids, threshold), and describe
+    each saved dimension.
+
+    The detector is recorded in a log, by default one that lasts as long as the Spark application.
+    """
+    saved, _ = fit_detector_fixed_start(spark, folder, k, out=out)
+    record_detector(spark, _detector_log(spark, log), folder, saved)
+    return describe_detector(spark, saved)
+
+
 def score_with_exported_detector_job(spark: SparkSession, folder: str, detector: str | None = None,
-                                     k: int = DETECTOR_K) -> DataFrame:
+                                     log: str | None = None) -> DataFrame:
     """Score every complete connection with a saved detector, read from its folder.
 
-    Without a folder, a fixed-start detector is fitted and saved first.
+    Without a folder, it is the one last exported for these tables; only if there is none is one
+    exported first.
     """
+    log = _detector_log(spark, log)
+    detector = detector or last_detector(spark, log, folder)
     if detector is None:
-        detector, _ = fit_detector_fixed_start(spark, folder, k)
+        export_detector_model_job(spark, folder, log=log)
+        detector = last_detector(spark, log, folder)
     det = load_detector(spark, detector)
     conns = connections(read_table(spark, folder, "conn_log"), ["conn_id"] + NUMERIC + CATEGORICAL)
     return det.score(conns, ["conn_id"]).withColumn("flagged", F.col("score") >= F.lit(det.threshold))

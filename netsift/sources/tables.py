@@ -43,17 +43,18 @@ def new_version() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a new version of the table at ``path`` and return that version.
 
     Each run writes its own ``v=<version>`` folder and only then records the version
     in the table's ``_versions`` log, so nothing already stored is removed or changed,
     and a rerun over the same input yields the same table.  Readers see the latest
-    recorded version (:func:`read_latest`).
+    recorded version (:func:`read_latest`).  Columns in ``by`` get a folder for each value, so a
+    filter on them reads only its own files.
     """
     spark = df.sparkSession
     version = new_version()
-    df.write.mode("errorifexists").parquet(f"{path}/v={version}")
+    df.write.partitionBy(*by).mode("errorifexists").parquet(f"{path}/v={version}")
     spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(
         f"{path}/_versions")
     return spark.read.parquet(f"{path}/v={version}")

@@ -12,8 +12,9 @@ from netsift.functions.labels import service_key
 from netsift.operators.capture_store import has_batches, load_lines, read_store
 from netsift.sources.capture import good_lines, judge_lines
 from netsift.operators.labels import apply_corrections, latest_corrections
-from netsift.operators.scoring import active_model, score
-from netsift.sources.tables import connections, read_table
+from netsift.operators.scoring import SavedModel, active_model, active_model_row, score
+from netsift.session import path_exists
+from netsift.sources.tables import connections, read_latest, read_table, write_table
 from netsift.streaming.sources import (batch_writer, latest_per_key, run_to_end, state_folder,
                                        committed_batches, table_stream, unique_connections)
 
@@ -62,20 +63,28 @@ def stream_host_top3(spark: SparkSession, folder: str, state: str | None = None,
     return ranked.select("window_start", "rank", "dst_ip", "n")
 
 
-def _frozen_model(spark: SparkSession, folder: str):
-    return active_model(read_table(spark, folder, "detector_models"),
-                        read_table(spark, folder, "detector_centroids"))
+def frozen_model(spark: SparkSession, folder: str, state: str) -> SavedModel:
+    """The model that was active when the stream first started.
+
+    It is kept in the stream's state, so a restart goes on with it whatever became active since.
+    """
+    models, centroids = f"{state}/model/detector_models", f"{state}/model/detector_centroids"
+    if not path_exists(spark, f"{models}/_versions"):
+        active = active_model_row(read_table(spark, folder, "detector_models"))
+        write_table(read_table(spark, folder, "detector_centroids").join(active, "model_id", "left_semi"), centroids)
+        write_table(active, models)
+    return active_model(read_latest(spark, models), read_latest(spark, centroids))
 
 
 def stream_anomaly_counts_by_window(spark: SparkSession, folder: str, state: str | None = None,
                                     minutes: int = 10) -> DataFrame:
     """Per 10-minute window and sensor: connections scored and flagged by the active model.
 
-    The model is read once when the stream starts; its centroids become constants
-    of the streaming plan, so it is never refitted or re-read.
+    The model is the one that was active at the first start; its centroids become constants
+    of the streaming plan, and restarts use it too.
     """
     base = state_folder(spark, "stream_anomaly_counts", state)
-    m = _frozen_model(spark, folder)
+    m = frozen_model(spark, folder, base)
     conns = unique_connections(table_stream(spark, folder, "conn_log"))
     scored = score(conns, m)
     counts = scored.groupBy(F.window("ts", f"{minutes} minutes").alias("w"), "sensor").agg(
@@ -89,9 +98,9 @@ def stream_anomaly_counts_by_window(spark: SparkSession, folder: str, state: str
 
 
 def stream_score_connections(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Each flagged connection once, scored with the frozen active model (file sink, exactly once)."""
+    """Each flagged connection once, scored with the model active at the first start (file sink, exactly once)."""
     base = state_folder(spark, "stream_score", state)
-    m = _frozen_model(spark, folder)
+    m = frozen_model(spark, folder, base)
     conns = unique_connections(table_stream(spark, folder, "conn_log"))
     flagged = score(conns, m).where(F.col("score") >= F.lit(m.threshold)).select(
         "conn_id", "ts", "sensor", "dst_ip", "cluster", "score")

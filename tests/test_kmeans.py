@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from netsift.operators import features as FE
 from netsift.operators.kmeans import KMeansFit, assign, fit_fixed_start, fit_summary
-from netsift.operators.mllib_fit import fit_kmeans, mixed_feature_pipeline
+from netsift.operators.mllib_fit import fit_kmeans, mixed_feature_pipeline, pipeline_vectors
+from netsift.operators.scoring import rows_over_threshold
 from netsift.plans import fitting as FT
 from netsift.plans import mllib as ML
 from netsift.plans.features import fit_mixed_space
+from netsift.session import fresh_folder
 
 
 def lloyd(x, ids, k, rounds=40, tol=1e-5):
@@ -108,6 +110,39 @@ def test_saved_detector_scores_as_before(spark, sf0001):
     assert sum(r["flagged"] for r in again) >= 100
 
 
+def test_exported_detector_is_used_without_another_fit(spark, sf0001, monkeypatch):
+    log = fresh_folder(spark, "log")
+    described = FT.export_detector_model_job(spark, sf0001, k=5, log=log)
+    assert described.where("value is null").count() == 38
+    FT.export_detector_model_job(spark, sf0001, k=6, log=log)
+    monkeypatch.setattr(FT, "fit_detector_fixed_start", None)
+    rows = FT.score_with_exported_detector_job(spark, sf0001, log=log).collect()
+    assert {r["cluster"] for r in rows} <= set(range(6)) and sum(r["flagged"] for r in rows) >= 100
+    with pytest.raises(TypeError):  # tables without a saved detector need a fit
+        FT.score_with_exported_detector_job(spark, sf0001 + "/", log=log)
+
+
+def test_sparse_mixed_vectors_equal_the_written_out_ones(spark):
+    rows = spark.createDataFrame([(float(n % 7), 5.0, "abcab"[n % 5], "xy"[n % 2]) for n in range(40)],
+                                 "x double, y double, c string, d string")
+    for categorical in (["c", "d"], ["d"], []):
+        model = mixed_feature_pipeline(["x", "y"], categorical).fit(rows)
+        vectors, tail = pipeline_vectors(model, rows, ["x"])
+        for row in vectors.collect():
+            behind = np.zeros(len(tail))
+            behind[[place for place in row.hot if place >= 0]] = tail[[place for place in row.hot if place >= 0]]
+            assert np.allclose(row.vector.toArray(), [*row.features, *behind], rtol=1e-12)
+
+
+def test_flagged_rows_are_fetched_without_shuffling_the_log(spark):
+    log = spark.range(1000).select(F.col("id").alias("conn_id"), F.col("id").cast("string").alias("note"))
+    log = log.union(log.where("conn_id > 990"))
+    scores = log.distinct().select("conn_id", F.lit(0).alias("cluster"), F.floor(F.col("conn_id") / 2).alias("score"))
+    found = rows_over_threshold(log, scores, 3)
+    assert sorted(tuple(r)[:2] for r in found.collect()) == [(n, str(n)) for n in range(996, 1000)]
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().toString()
+
+
 def test_small_sweep_matches_numpy(spark, sf0001):
     rows = FT.scaled_numeric_vectors(spark, sf0001)[0].collect()
     x, ids = np.array([r["features"] for r in rows]), np.array([r["conn_id"] for r in rows])

@@ -5,6 +5,7 @@ from netsift.plans import approx as A
 from netsift.plans import capture as C
 from netsift.plans import labels as L
 from netsift.plans import saved_model as S
+from netsift.sources.tables import read_table
 from netsift.streaming import jobs as J
 from tests.compare import assert_same, duck, rows_of_duck
 
@@ -77,6 +78,22 @@ def test_stream_scoring_equals_batch(spark, sf001, tmp_path):
     assert_same(counts, duck(sf001), S.STREAM_ANOMALY_COUNTS_BY_WINDOW_SQL)
 
 
+def test_streams_keep_their_first_model(spark, sf0001, tmp_path):
+    folder = tmp_path / "tables"
+    for name in ("detector_models", "detector_centroids"):
+        read_table(spark, sf0001, name).write.parquet(f"{folder}/{name}.parquet")
+    log = read_table(spark, sf0001, "conn_log")
+    log.where("ts < '2026-11-06'").write.parquet(f"{folder}/conn_log.parquet")
+    J.stream_score_connections(spark, str(folder), str(tmp_path / "s"))
+    # A newer model becomes active, one that flags everything.
+    read_table(spark, sf0001, "detector_models").where("status = 'active'").withColumns(
+        {"threshold": F.lit(0.0), "created_at": F.current_timestamp()}).write.mode("append").parquet(
+            f"{folder}/detector_models.parquet")
+    log.where("ts >= '2026-11-06'").write.mode("append").parquet(f"{folder}/conn_log.parquet")
+    got = J.stream_score_connections(spark, str(folder), str(tmp_path / "s"))
+    assert_same(got, duck(sf0001), S.STREAM_SCORE_CONNECTIONS_SQL)
+
+
 def test_stream_labels_and_capture_equal_batch(spark, sf001, tmp_path):
     assert_same(J.stream_label_corrections(spark, sf001, str(tmp_path / "l")), duck(sf001),
                 L.APPLY_LABEL_CORRECTIONS_SQL)
