@@ -200,7 +200,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with Codec(shared.value) as codec:
             for texts in batches:
-                yield pa.concat_arrays([codec.encode(texts[part]) for part in slices(texts)])
+                for part in slices(texts):  # Spark puts the results of all slices in a row
+                    yield codec.encode(texts[part])
 
     return ids(text)
 
@@ -229,11 +230,9 @@ def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with Codec(shared.value) as codec:
             for texts in batches:
-                done = []
-                for part in slices(texts):
+                for part in slices(texts):  # Spark puts the results of all slices in a row
                     ids = codec.encode(texts[part])
-                    done.append(pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"]))
+                    yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
                     release_memory()
-                yield pa.concat_arrays(done)
 
     return both(text)
