@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from netsift.functions.labels import service_key
 from netsift.operators.capture_store import has_batches, load_lines, read_store
 from netsift.sources.capture import good_lines, judge_lines
-from netsift.operators.labels import apply_corrections, latest_corrections
+from netsift.operators.labels import add_corrections, add_logged_labels, current_labels
 from netsift.operators.scoring import SavedModel, active_model, active_model_row, score
 from netsift.session import path_exists
-from netsift.sources.tables import connections, read_latest, read_table, write_table
-from netsift.streaming.sources import (batch_writer, latest_per_key, run_to_end, state_folder,
-                                       committed_batches, table_stream, unique_connections)
+from netsift.sources.tables import read_latest, read_table, write_table
+from netsift.streaming.sources import (read_windows, run_to_end, state_folder, table_stream, unique_connections,
+                                       window_writer)
 
 
 def stream_dedupe_connections(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
@@ -37,9 +37,10 @@ def stream_window_counts(spark: SparkSession, folder: str, state: str | None = N
                            service_key("service").alias("service")).agg(F.count(F.lit(1)).alias("n"))
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "service", F.col("n").cast("bigint").alias("n"))
-    run_to_end(out.writeStream.outputMode("update").foreachBatch(batch_writer(f"{base}/sink")),
+    keys = ["window_start", "service"]
+    run_to_end(out.writeStream.outputMode("update").foreachBatch(window_writer(f"{base}/sink", keys)),
                f"{base}/checkpoint")
-    return latest_per_key(spark, f"{base}/sink", ["window_start", "service"]).select(
+    return read_windows(spark, f"{base}/sink", keys, out.schema).select(
         "window_start", "window_end", "service", "n")
 
 
@@ -55,9 +56,10 @@ def stream_host_top3(spark: SparkSession, folder: str, state: str | None = None,
     counts = conns.groupBy(F.window("ts", f"{minutes} minutes").alias("w"), "dst_ip").agg(
         F.count(F.lit(1)).alias("n"))
     out = counts.select(F.col("w.start").alias("window_start"), "dst_ip", F.col("n").cast("bigint"))
-    run_to_end(out.writeStream.outputMode("update").foreachBatch(batch_writer(f"{base}/sink")),
+    keys = ["window_start", "dst_ip"]
+    run_to_end(out.writeStream.outputMode("update").foreachBatch(window_writer(f"{base}/sink", keys)),
                f"{base}/checkpoint")
-    final = latest_per_key(spark, f"{base}/sink", ["window_start", "dst_ip"])
+    final = read_windows(spark, f"{base}/sink", keys, out.schema)
     w = Window.partitionBy("window_start").orderBy(F.desc("n"), F.asc("dst_ip"))
     ranked = final.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
     return ranked.select("window_start", "rank", "dst_ip", "n")
@@ -91,9 +93,10 @@ def stream_anomaly_counts_by_window(spark: SparkSession, folder: str, state: str
         F.count(F.lit(1)).alias("scored"), F.count_if(F.col("score") >= F.lit(m.threshold)).alias("flagged"))
     out = counts.select(F.col("w.start").alias("window_start"), "sensor",
                         F.col("scored").cast("bigint"), F.col("flagged").cast("bigint"))
-    run_to_end(out.writeStream.outputMode("update").foreachBatch(batch_writer(f"{base}/sink")),
+    keys = ["window_start", "sensor"]
+    run_to_end(out.writeStream.outputMode("update").foreachBatch(window_writer(f"{base}/sink", keys)),
                f"{base}/checkpoint")
-    return latest_per_key(spark, f"{base}/sink", ["window_start", "sensor"]).select(
+    return read_windows(spark, f"{base}/sink", keys, out.schema).select(
         "window_start", "sensor", "scored", "flagged")
 
 
@@ -130,30 +133,17 @@ def stream_ingest_capture_files(spark: SparkSession, folder: str, state: str | N
 
 
 def stream_label_corrections(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Keep the label store current as corrections stream in, in any order.
+    """Keep the label store current as connections and corrections stream in, in any order.
 
-    Each micro-batch keeps its latest valid correction per connection (written once
-    per batch id); the store's view takes the latest over all batches, which does not
-    depend on arrival order, and joins it to the connections.
+    Both go into one stored table, where a micro-batch rewrites only the ranges of ids that it
+    touches. Reading the labels is then a plain scan.
     """
     base = state_folder(spark, "stream_labels", state)
-    updates = table_stream(spark, folder, "label_updates")
-    write = batch_writer(f"{base}/latest")
-
-    def merge(df: DataFrame, batch_id: int) -> None:
-        write(latest_corrections(df), batch_id)
-
-    run_to_end(updates.writeStream.foreachBatch(merge), f"{base}/checkpoint")
-    latest = latest_corrections_from_batches(spark, f"{base}/latest")
-    conns = connections(read_table(spark, folder, "conn_log"), ["conn_id", "label"])
-    return apply_corrections(conns, latest)
-
-
-def latest_corrections_from_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Latest correction per connection across all written micro-batches."""
-    rows = committed_batches(spark, path)
-    best = rows.groupBy("conn_id").agg(F.max(F.struct("updated_at", "update_id", "key")).alias("u"))
-    return best.select("conn_id", F.col("u.update_id").alias("update_id"), F.col("u.key").alias("key"))
+    store = f"{base}/labels"
+    for name, add in (("conn_log", add_logged_labels), ("label_updates", add_corrections)):
+        run_to_end(table_stream(spark, folder, name).writeStream.foreachBatch(lambda df, _, add=add: add(df, store)),
+                   f"{base}/checkpoint_{name}")
+    return current_labels(spark, store)
 
 
 # Reference SQL (DuckDB) for the final results of the streams: the same figures computed in batch.
