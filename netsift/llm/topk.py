@@ -1,7 +1,8 @@
 """Exact nearest vectors by inner product, as a grid of matrix products.
 
 Queries are packed in blocks and vectors in tiles. Each tile meets each block once: one matrix
-product, then a partial selection. Per-query lists are merged inside the task, then across tasks.
+product, then a partial selection. The lists of a query are merged as a tree, ``FAN`` tiles or
+branches at a time, so no task reads all lists of a query however many tiles there are.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 TILE = 4096
 BLOCK = 1024
+FAN = 32
 
 
 def scaled(vector: Column, factor: int) -> Column:
@@ -24,10 +26,15 @@ def scaled(vector: Column, factor: int) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * factor)))
 
 
-def _packed(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Vectors of equal length in groups of about ``size`` rows: ids and one flat list of components."""
-    groups = max(1, -(-vectors.count() // size))
-    return (vectors.groupBy(F.size("vector").alias("width"), F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias(name))
+def _groups(vectors: DataFrame, size: int) -> int:
+    """How many groups of about ``size`` rows the vectors need."""
+    return max(1, -(-vectors.where("vector is not null").count() // size))
+
+
+def _packed(vectors: DataFrame, groups: int, name: str) -> DataFrame:
+    """Different rows in groups of vectors of equal length: ids and one flat list of components."""
+    once = vectors.where("vector is not null").select("vec_id", "vector").distinct()
+    return (once.groupBy(F.size("vector").alias("width"), F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)).alias(name))
             .agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
             .select("width", name, F.col("rows.vec_id").alias(f"{name}_ids"),
                     F.flatten("rows.vector").alias(f"{name}_vectors")))
@@ -74,14 +81,21 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                 query, found = _best(scores, ids, own, k)
                 marks = np.array([xxhash.xxh64_intdigest(vector.tobytes()) for vector in left], np.uint64).view(np.int64)
                 yield pa.record_batch({"query_id": own[query], "mark": marks[query], "vec_id": ids[found],
-                                       "score": scores[query, found]})
-
-    once = lambda table: table.where("vector is not null").select("vec_id", "vector").distinct()
-    tiles = _packed(once(vectors), TILE, "tile").persist()
-    blocks = _packed(once(queries), BLOCK, "block")
-    grid = blocks.join(tiles.select("width", "tile"), "width").join(tiles, ["width", "tile"])
-    found = grid.select("width", "block_ids", "block_vectors", "tile_ids", "tile_vectors").mapInArrow(
-        multiply, "query_id long, mark long, vec_id long, score long")
-    best_first = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+                                       "score": scores[query, found],
+                                       "branch": np.full(len(query), row["tile"].as_py(), np.int64)})
+
+    def best(lists: DataFrame, by: list[str]) -> DataFrame:
+        best_first = Window.partitionBy(*by).orderBy(F.desc("score"), "vec_id")
+        return lists.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+    tiles = _groups(vectors, TILE)
+    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiles - 1).cast("long")))
+    blocks = _packed(queries, _groups(queries, BLOCK), "block").withColumn("tile", every_tile)
+    grid = blocks.join(_packed(vectors, tiles, "tile"), ["width", "tile"])
+    found = grid.select("width", "tile", "block_ids", "block_vectors", "tile_ids", "tile_vectors").mapInArrow(
+        multiply, "query_id long, mark long, vec_id long, score long, branch long")
+    branches = tiles
+    while branches > FAN:
+        branches = -(-branches // FAN)
+        found = best(found.withColumn("branch", F.floor(F.col("branch") / FAN)), ["query_id", "mark", "branch"]).drop("rank")
+    return best(found, ["query_id", "mark"]).select("query_id", "rank", "vec_id", "score")

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from netsift.llm import topk
 from netsift.llm.chat_format import as_replies, choose_paths, escape, format_conversations, read_turns, unescape
 from netsift.llm.license_scan import index_templates, scan_licenses, summarise_licenses
 from netsift.llm.sharding import assign_shards, read_shards, write_shards
@@ -47,7 +48,10 @@ def test_shards_fit_when_copies_stand_at_regular_distances(spark):
     assert placed.rdd.getNumPartitions() > 80
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("tile, block, fan", [(topk.TILE, topk.BLOCK, topk.FAN), (10, 5, 2)])
+def test_nearest_vectors(spark, monkeypatch, tile, block, fan):
+    for name, size in {"TILE": tile, "BLOCK": block, "FAN": fan}.items():
+        monkeypatch.setattr(topk, name, size)
     rng = np.random.default_rng(0)
     vectors = [[float(x) for x in v] for v in rng.integers(-2, 3, (120, 4)) / 2]
     rows = list(enumerate(vectors)) + [(200, None), (201, [1.0, None, 1.0, 1.0]), (202, [float("nan")] * 4), (203, [1.0] * 3)]
