@@ -145,19 +145,19 @@ def export_detector_model_job(spark: SparkSession, folder: str, k: int = DETECTO
     return describe_detector(spark, saved)
 
 
-def score_with_exported_detector_job(spark: SparkSession, folder: str, detector: str | None = None,
-                                     log: str | None = None) -> DataFrame:
-    """Score every complete connection with a saved detector, read from its folder.
-
-    Without a folder, it is the one last exported for these tables; only if there is none is one
-    exported first.
-    """
+def exported_detector(spark: SparkSession, folder: str, log: str | None = None) -> str:
+    """Folder of the detector last exported for these tables; one is exported first if there is none."""
     log = _detector_log(spark, log)
-    detector = detector or last_detector(spark, log, folder)
-    if detector is None:
+    if last_detector(spark, log, folder) is None:
         export_detector_model_job(spark, folder, log=log)
-        detector = last_detector(spark, log, folder)
-    det = load_detector(spark, detector)
+    return last_detector(spark, log, folder)
+
+
+def score_with_exported_detector_job(spark: SparkSession, folder: str, detector: str | None = None,
+                                     log: str | None = None) -> DataFrame:
+    """Score every complete connection with a saved detector: the one in the given folder, or else
+    the one last exported for these tables."""
+    det = load_detector(spark, detector or exported_detector(spark, folder, log))
     conns = connections(read_table(spark, folder, "conn_log"), ["conn_id"] + NUMERIC + CATEGORICAL)
     return det.score(conns, ["conn_id"]).withColumn("flagged", F.col("score") >= F.lit(det.threshold))
 
