@@ -58,4 +58,4 @@ def number_rows(df: DataFrame, by: list[str], order: list[Column], out: str) ->
     shifts = per_task.select(*by, "_task", (F.coalesce(F.sum("_n").over(earlier), F.lit(0))
                                             - F.col("_first")).alias("_shift"))
     return placed.join(shifts, [*by, "_task"]).select(
-        *df.columns, (F.col("_place") + F.col("_shift")).cast("int").alias(out))
+        *df.columns, (F.col("_place") + F.col("_shift")).alias(out))

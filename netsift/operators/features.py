@@ -72,7 +72,8 @@ def fit_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
 
     The table is written and read again, so that Spark knows its size when it joins it.
     """
-    ranked = number_rows(vocabulary_counts(df, columns), ["column"], [F.desc("n"), F.asc("value")], "idx")
+    ranked = number_rows(vocabulary_counts(df, columns), ["column"], [F.desc("n"), F.asc("value")], "idx").withColumn(
+        "idx", F.col("idx").cast("int"))
     path = fresh_folder(df.sparkSession, "vocabulary")
     ranked.write.parquet(path)
     return df.sparkSession.read.parquet(path)

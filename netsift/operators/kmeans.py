@@ -103,13 +103,20 @@ def fit_fixed_start(vectors: DataFrame, ks: list[int], id_col: str = "conn_id",
     cluster on ties) and moves each centroid to the mean of its vectors; a centroid
     with no vectors stays.  A fit stops after a round in which no centroid moved more
     than ``tol`` (Euclidean), or after ``max_rounds`` rounds.
+    """
+    start = start_centroids(vectors, max(ks), id_col, tail)
+    return fit_from(vectors, [start[:k] for k in ks], max_rounds, tol, tail)
+
+
+def fit_from(vectors: DataFrame, starts: list[np.ndarray], max_rounds: int = 40, tol: float = 1e-5,
+             tail: np.ndarray | None = None) -> list[KMeansFit]:
+    """Fit one k-means from each of the given sets of centroids (see :func:`fit_fixed_start`).
 
     Floods repeat one vector many times, so identical vectors are measured once with a
     weight.  They are written to the session's checkpoint directory first: a lost
     executor's share is read again, not computed again.
     """
-    start = start_centroids(vectors, max(ks), id_col, tail)
-    fits = [KMeansFit(k=k, centroids=start[:k].copy()) for k in ks]
+    fits = [KMeansFit(k=len(start), centroids=np.array(start, dtype=np.float64)) for start in starts]
     checkpoint_root(vectors.sparkSession)
     distinct = vectors.groupBy(*_vector_columns(tail)).agg(F.count(F.lit(1)).alias("weight"))
     distinct = distinct.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
@@ -124,7 +131,7 @@ def fit_fixed_start(vectors: DataFrame, ks: list[int], id_col: str = "conn_id",
             for i in list(active):
                 fit = fits[i]
                 mine = fit_ids == i
-                table = np.zeros((fit.centroids.shape[0], start.shape[1] + 1))
+                table = np.zeros((fit.centroids.shape[0], fit.centroids.shape[1] + 1))
                 table[clusters[mine], dims[mine] + 1] = values[mine]
                 filled = table[:, 0] > 0
                 new = fit.centroids.copy()

@@ -85,7 +85,7 @@ def category_vocabulary(conn_log: DataFrame, columns: list[str] = CATEGORICAL) -
     ])).alias("p")).select("p.column", "p.value")
     counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     ranked = number_rows(counts, ["column"], [F.col("value").isNull(), F.desc("n"), F.asc("value")], "idx")
-    return ranked.withColumn("idx", F.when(F.col("value").isNotNull(), F.col("idx")))
+    return ranked.withColumn("idx", F.when(F.col("value").isNotNull(), F.col("idx").cast("int")))
 
 
 def _numeric_stats(conn_log: DataFrame, features: list[str]) -> DataFrame:
