@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 
 # Values expanded at a time when distances are measured exactly (bounds the temporary arrays).
-_CELLS = 1 << 20
+CELLS = 1 << 20
 
 
 class Block:
@@ -62,7 +62,7 @@ def exact_distances(block: Block, rows: np.ndarray, prep: Centroids, pos: np.nda
     """Squared distance of each chosen row to the distinct centroid paired with it, summed in
     order of the dimensions."""
     out = np.empty(rows.size)
-    step = max(1, _CELLS // max(1, prep.distinct.shape[1]))
+    step = max(1, CELLS // max(1, prep.distinct.shape[1]))
     for s in range(0, rows.size, step):
         diff = block.full(rows[s:s + step], prep.tail) - prep.distinct[pos[s:s + step]]
         out[s:s + step] = np.ascontiguousarray((diff * diff).T).sum(axis=0)

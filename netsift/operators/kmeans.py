@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netsift.functions.nearest import Block, Centroids, add_cluster_sums, nearest, nearest_positions
+from netsift.functions.nearest import CELLS, Block, Centroids, add_cluster_sums, nearest, nearest_positions
 from netsift.session import checkpoint_root
 
 
@@ -166,6 +166,33 @@ def assign(df: DataFrame, centroids: np.ndarray, tail: np.ndarray | None = None)
     return df.mapInArrow(run, schema)
 
 
+def distance_parts(df: DataFrame, centroids: np.ndarray, widths: list[int], tail: np.ndarray | None = None) -> DataFrame:
+    """Replace the vector columns by ``parts``: each row's squared distance to the centroid of its
+    ``cluster``, split into consecutive groups of dimensions of the given ``widths``."""
+    width = np.array(widths, dtype=np.int64)
+    used = np.flatnonzero(width)
+    starts = (np.cumsum(width) - width)[used]
+    values = np.zeros(0) if tail is None else tail
+    kept = [f for f in df.schema.fields if f.name not in _vector_columns(tail)]
+    schema = T.StructType(kept + [T.StructField("parts", T.ArrayType(T.DoubleType()))])
+
+    def run(batches):
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            block, cluster = _block(b, tail), b.column(b.schema.get_field_index("cluster")).to_numpy()
+            parts = np.zeros((b.num_rows, width.size))
+            for row in np.array_split(np.arange(b.num_rows), 1 + b.num_rows * centroids.shape[1] // CELLS):
+                terms = (block.full(row, values) - centroids[cluster[row]]) ** 2
+                parts[np.ix_(row, used)] = np.add.reduceat(terms, starts, axis=1)
+            ends = pa.array(np.arange(b.num_rows + 1) * width.size, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [b.column(b.schema.get_field_index(f.name)) for f in kept]
+                + [pa.ListArray.from_arrays(ends, pa.array(parts.ravel()))], names=schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
 def label_costs(vectors: DataFrame, fits: list[KMeansFit], tail: np.ndarray | None = None) -> DataFrame:
     """Rows ``n`` and their cost per (fit, cluster, label_key), for several fits in one pass.
 
