@@ -1,9 +1,12 @@
 """k-means: the fixed-start fit against a plain numpy Lloyd's loop, and invariants of the ML fits."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from netsift.functions.nearest import Block, Centroids, nearest
 from netsift.operators import features as FE
 from netsift.operators.kmeans import KMeansFit, assign, fit_fixed_start, fit_summary
 from netsift.operators.mllib_fit import fit_kmeans, mixed_feature_pipeline, pipeline_vectors
@@ -188,3 +191,16 @@ def test_sweep_measures_by_hand(spark):
     assert two["weighted_entropy"] == pytest.approx(np.log(2) / 2)
     assert one["total_cost"] == 4 + 81 + 121 + 100
     assert one["weighted_entropy"] == pytest.approx(-(0.75 * np.log(0.75) + 0.25 * np.log(0.25)))
+
+
+def test_centroids_hold_only_categories_that_occur():
+    tail = np.full(50_000, 2.0)
+    cents = np.zeros((20, 3 + tail.size))
+    cents[:, :3] = np.arange(60).reshape(20, 3)
+    cents[np.arange(20), 3 + np.arange(20) * 7] = 2.0
+    prep = Centroids(cents, tail)
+    assert len(pickle.dumps(prep)) < 2 * tail.nbytes
+    hot = np.array([[7], [-1], [49_999]])
+    block = Block(np.array([[3.0, 4.0, 5.0], [0.0, 1.0, 2.0], [6.0, 7.0, 8.0]]), hot)
+    idx, dist = nearest(block, prep)
+    assert idx.tolist() == [1, 0, 2] and dist.tolist() == [0.0, 4.0, 8.0]
