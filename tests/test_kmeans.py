@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from netsift.functions.nearest import Block, Centroids, nearest
 from netsift.operators import features as FE
-from netsift.operators.kmeans import KMeansFit, assign, fit_fixed_start, fit_summary
-from netsift.operators.mllib_fit import fit_kmeans, mixed_feature_pipeline, pipeline_vectors
+from netsift.operators import kmeans
+from netsift.operators.kmeans import KMeansFit, assign, fit_fixed_start, fit_summary, round_sums
+from netsift.operators.mllib_fit import fit_kmeans, fit_many, mixed_feature_pipeline, pipeline_vectors
 from netsift.operators.scoring import rows_over_threshold
 from netsift.plans import fitting as FT
 from netsift.plans import mllib as ML
@@ -204,3 +205,15 @@ def test_centroids_hold_only_categories_that_occur():
     block = Block(np.array([[3.0, 4.0, 5.0], [0.0, 1.0, 2.0], [6.0, 7.0, 8.0]]), hot)
     idx, dist = nearest(block, prep)
     assert idx.tolist() == [1, 0, 2] and dist.tolist() == [0.0, 4.0, 8.0]
+
+
+def test_sweep_shares_its_passes(spark, monkeypatch):
+    rows = spark.range(400).select(F.array((F.col("id") % 4 * 100 + F.col("id") % 5).cast("double")).alias("features"))
+    passes = []
+    counted = lambda *args: passes.append(len(args[1])) or round_sums(*args)
+    monkeypatch.setattr(kmeans, "round_sums", counted)
+    two, four = fit_many(rows, [2, 4])
+    assert passes[0] == 2 and len(passes) == max(two.iterations, four.iterations)
+    assert sorted(four.centroids.ravel().tolist()) == pytest.approx([2.0, 102.0, 202.0, 302.0])
+    assert four.training_cost == pytest.approx(400 * 2.0)
+    assert np.array_equal(fit_many(rows.repartition(7), [2, 4])[1].centroids, four.centroids)
