@@ -17,20 +17,22 @@ RECENT_CONNECTIONS = 100
 #: Stretches that one group of rows covers: ten seconds, and as many connections.
 STRETCH_MICROS = 10_000_000
 STRETCH_CONNECTIONS = 20_000
+#: Connections that one task walks through, so that its memory doesn't grow with the log.
+CONNECTIONS_PER_TASK = 50_000
 
 _COUNTS = {"host_n": "1", "host_s": "syn_error", "host_r": "rejected", "service_n": "1", "service_s": "syn_error",
            "service_r": "rejected", "both_n": "1"}
 _GROUPS = {"host": ["dst_ip"], "service": ["service"], "both": ["dst_ip", "service"]}
 
 
-def count_recent(conns: DataFrame, place: str, width: int, stretch: int) -> DataFrame:
+def count_recent(conns: DataFrame, place: str, width: int, stretch: int, tasks: int | None = None) -> DataFrame:
     """Add counts of the connections whose ``place`` is at most the row's, by less than ``width``.
 
     They are counted by host, by service and by both, and of the first two also the SYN errors
     and rejections. Every connection enters the recent past at its place and leaves it ``width``
     later, so running sums of both give the counts, in one walk however much traffic there is.
     The walk starts anew every ``stretch`` (at least ``width``) with the connections still recent
-    there. A busy host or service is thus spread over many tasks.
+    there. A busy host or service is thus spread over many tasks, whose number may be given.
     """
     if stretch < width:
         raise ValueError("a stretch must be at least as long as the recent past")
@@ -44,7 +46,7 @@ def count_recent(conns: DataFrame, place: str, width: int, stretch: int) -> Data
     events = F.concat(
         F.array(event(number(at), at, 1, True), event(leaving, at + width, -1, False)),
         F.when(leaving > number(at), F.array(event(leaving, leaving * stretch, 1, False))).otherwise(F.array()))
-    walked = conns.select("*", F.inline(events)).repartition("_part")
+    walked = conns.select("*", F.inline(events)).repartition(*([tasks] if tasks else []), "_part")
     sums = {}
     for name, value in _COUNTS.items():
         so_far = Window.partitionBy("_part", *_GROUPS[name.split("_")[0]]).orderBy("_at")
@@ -77,6 +79,7 @@ def traffic_features(conns: DataFrame) -> DataFrame:
         F.coalesce(F.col("flag").isin(SYN_ERRORS), F.lit(False)).cast("int").alias("syn_error"),
         F.coalesce(F.col("flag") == REJECTED, F.lit(False)).cast("int").alias("rejected"))
     placed = number_rows(plain, [], [F.asc("micros"), F.asc("conn_id")], "place")
-    timed = count_recent(placed, "micros", RECENT_MICROS, STRETCH_MICROS).select(*placed.columns, *_measures(""))
-    return count_recent(timed, "place", RECENT_CONNECTIONS, STRETCH_CONNECTIONS).select(
+    tasks = 1 + placed.count() // CONNECTIONS_PER_TASK
+    timed = count_recent(placed, "micros", RECENT_MICROS, STRETCH_MICROS, tasks).select(*placed.columns, *_measures(""))
+    return count_recent(timed, "place", RECENT_CONNECTIONS, STRETCH_CONNECTIONS, tasks).select(
         *timed.columns, *_measures("dst_host_")).drop(*[c for c in placed.columns if c != "conn_id"])

@@ -4,7 +4,9 @@ from datetime import datetime, timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from netsift.operators import traffic
 from netsift.operators.traffic import count_recent, traffic_features
 from netsift.plans.traffic import TRAFFIC_WINDOW_FEATURES_SQL, traffic_window_features_job
 from tests.compare import assert_same, duck
@@ -47,3 +49,11 @@ def test_counts_do_not_depend_on_the_stretch(spark):
 def test_no_connections(spark):
     empty = spark.createDataFrame([], "conn_id long, ts timestamp, dst_ip string, service string, flag string")
     assert traffic_features(empty).count() == 0
+
+
+def test_tasks_grow_in_number_with_the_log(spark, monkeypatch):
+    monkeypatch.setattr(traffic, "CONNECTIONS_PER_TASK", 10)
+    conns = spark.range(200).select(
+        F.col("id").alias("conn_id"), F.timestamp_seconds("id").alias("ts"), F.lit("h").alias("dst_ip"),
+        F.lit("http").alias("service"), F.lit("SF").alias("flag"))
+    assert traffic_features(conns).rdd.getNumPartitions() == 21
