@@ -217,3 +217,17 @@ def test_sweep_shares_its_passes(spark, monkeypatch):
     assert sorted(four.centroids.ravel().tolist()) == pytest.approx([2.0, 102.0, 202.0, 302.0])
     assert four.training_cost == pytest.approx(400 * 2.0)
     assert np.array_equal(fit_many(rows.repartition(7), [2, 4])[1].centroids, four.centroids)
+
+
+def test_groups_are_compared_with_near_centroids_only(spark):
+    # Made-up vectors in four heaps, each with two of the eight centroids.
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(6000, 3)) + 100.0 * np.eye(4, 3)[np.arange(6000) % 4]
+    df = spark.createDataFrame([(v.tolist(),) for v in x], "features array<double>")
+    groups = kmeans.distinct_vectors(df).toArrow().to_batches()
+    model = Centroids(x[:8])
+    rows, compared = 0, 0
+    for block, weight, (near,) in kmeans.weighted_blocks(groups, None, [model]):
+        assert np.array_equal(nearest(block, model, near)[0], nearest(block, model)[0])
+        rows, compared = rows + weight.sum(), compared + near.size * len(weight)
+    assert rows == 6000 and compared <= 3 * rows
