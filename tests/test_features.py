@@ -34,3 +34,15 @@ def test_assemble_reports_left_out(spark, sf0001):
     meta = df.schema["features"].metadata
     assert meta["left_out"] == meta["connections"] - df.count()
     assert assemble_left_out(spark, sf0001).collect()[0]["left_out"] == meta["left_out"] > 0
+
+
+def test_rows_are_not_shuffled_by_category(spark, sf0001, capsys):
+    """Most connections share one protocol, so such a shuffle would leave them to a single task."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        FP.mixed_features_job(spark, sf0001).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
