@@ -46,3 +46,8 @@ def test_rows_are_not_shuffled_by_category(spark, sf0001, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_one_hot_removes_copies_once(spark, sf0001, capsys):
+    FP.one_hot_job(spark, sf0001).explain()
+    assert "Window" not in capsys.readouterr().out
