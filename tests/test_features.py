@@ -51,3 +51,8 @@ def test_rows_are_not_shuffled_by_category(spark, sf0001, capsys):
 def test_one_hot_removes_copies_once(spark, sf0001, capsys):
     FP.one_hot_job(spark, sf0001).explain()
     assert "Window" not in capsys.readouterr().out
+
+
+def test_encoding_removes_copies_once(spark, sf0001, capsys):
+    FP.encode_categoricals_job(spark, sf0001).explain()
+    assert "Window" not in capsys.readouterr().out
